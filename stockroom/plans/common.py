@@ -15,6 +15,12 @@ from stockroom.sources.tables import read_table
 SNAPSHOT_DAY = dt.date(2026, 6, 30)
 AS_OF_SETTING = "stockroom.asOf"
 
+# Defaults of the other job parameters.
+TOP_LIMIT = 5  # groups returned by top_consumed_materials
+TOP_K = 3  # materials per warehouse in top_consumed_per_warehouse
+CATEGORY = "Metals"  # category of materials_by_category
+NAME_TERM = "bolt"  # search term of material_name_search
+
 
 def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None) -> dt.date:
     """The day a job treats as today: the argument, else the session setting,

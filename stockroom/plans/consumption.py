@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stockroom.operators import consumption, estimates
-from stockroom.plans.common import Inventory, resolve_as_of
+from stockroom.plans.common import TOP_K, TOP_LIMIT, Inventory, resolve_as_of
 from stockroom.session import new_work_dir
 from stockroom.sources.schemas import CONSUMPTION_LOG
 
 
 def top_consumed_materials(
-    spark: SparkSession, location: str, as_of: dt.date | str | None = None, limit: int = 5
+    spark: SparkSession, location: str, as_of: dt.date | str | None = None, limit: int = TOP_LIMIT
 ) -> DataFrame:
     """Top ``limit`` materials by quantity used since 30 days before ``as_of``."""
     inv = Inventory(spark, location)
@@ -24,7 +24,7 @@ def top_consumed_materials(
 
 
 def top_consumed_per_warehouse(
-    spark: SparkSession, location: str, as_of: dt.date | str | None = None, k: int = 3
+    spark: SparkSession, location: str, as_of: dt.date | str | None = None, k: int = TOP_K
 ) -> DataFrame:
     """The ``k`` most consumed materials per warehouse."""
     inv = Inventory(spark, location)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators import stock
-from stockroom.plans.common import Inventory
+from stockroom.plans.common import CATEGORY, NAME_TERM, Inventory
 
 
 def open_po_quantity(spark: SparkSession, location: str) -> DataFrame:
@@ -31,7 +31,7 @@ def inventory_summary(spark: SparkSession, location: str) -> DataFrame:
     return stock.inventory_summary(inv.materials, inv.pos)
 
 
-def materials_by_category(spark: SparkSession, location: str, category: str = "Metals") -> DataFrame:
+def materials_by_category(spark: SparkSession, location: str, category: str = CATEGORY) -> DataFrame:
     """Availability and stock value of one category, matched ignoring case."""
     inv = Inventory(spark, location)
     return stock.materials_by_category(inv.materials, inv.suppliers, inv.pos, category)
@@ -64,7 +64,7 @@ def stock_health_snapshot(spark: SparkSession, location: str) -> DataFrame:
     return stock.stock_health_snapshot(inv.materials, inv.pos)
 
 
-def material_name_search(spark: SparkSession, location: str, term: str = "bolt") -> DataFrame:
+def material_name_search(spark: SparkSession, location: str, term: str = NAME_TERM) -> DataFrame:
     """Materials whose name contains ``term``, ignoring case."""
     return stock.material_name_search(Inventory(spark, location).materials, term)
 

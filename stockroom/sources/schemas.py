@@ -81,13 +81,11 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def same_columns(actual: T.StructType, declared: T.StructType) -> bool:
-    """True when both schemas have the same column names and types, in order.
+    """True when both schemas have the same column names with the same types.
 
-    Nullability is ignored: Parquet writers differ in what they declare.
+    Parquet matches columns by name, so order is not compared; nullability is
+    ignored because Parquet writers differ in what they declare.
     """
-    if len(actual.fields) != len(declared.fields):
-        return False
-    return all(
-        a.name == d.name and a.dataType == d.dataType
-        for a, d in zip(actual.fields, declared.fields)
-    )
+    found = {f.name: f.dataType for f in actual.fields}
+    wanted = {f.name: f.dataType for f in declared.fields}
+    return found == wanted
