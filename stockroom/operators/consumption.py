@@ -137,13 +137,22 @@ def daily_consumption_by_material(log: DataFrame) -> DataFrame:
     )
 
 
-def write_by_day(df: DataFrame, path: str) -> None:
+def write_by_day(df: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write a table with a ``log_date`` column partitioned by day.
 
-    Rows are clustered by day first, so each day's folder gets its files from
-    one task instead of one small file per task and day.
+    Rows are first clustered by day into ``partitions`` tasks (default: the
+    session's shuffle partitions), so each day's folder is written by one task
+    and the folders are written in parallel. The count is explicit because
+    adaptive execution would otherwise merge the small per-day outputs into a
+    few tasks that then write every folder one after another.
     """
-    df.repartition("log_date").write.mode("overwrite").partitionBy("log_date").parquet(path)
+    count = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (
+        df.repartition(count, "log_date")
+        .write.mode("overwrite")
+        .partitionBy("log_date")
+        .parquet(path)
+    )
 
 
 def monthly_consumption_trend(log: DataFrame) -> DataFrame:

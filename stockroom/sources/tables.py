@@ -61,9 +61,17 @@ def create_namespace(spark: SparkSession, database: str, location: str | None =
 def replace_table(df: DataFrame, database: str, name: str) -> None:
     """Create or fully replace ``database.name`` with the rows of ``df``.
 
-    A rerun replaces, it never appends. The replacement is an overwrite of the
-    managed table's files: readers running at the same moment may see a
-    failure, and a job killed mid-write leaves the table to be rewritten by the
-    next run.
+    The table's files live in ``<namespace location>/<name>`` and are
+    overwritten in place, so a rerun replaces and never appends, also from a
+    new session whose catalog does not know the table yet. The replacement is
+    not atomic: readers running at the same moment may see a failure, and a
+    job killed mid-write leaves the table to be rewritten by the next run.
     """
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+    spark = df.sparkSession
+    location = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    (
+        df.write.mode("overwrite")
+        .format("parquet")
+        .option("path", f"{location}/{name}")
+        .saveAsTable(f"`{database}`.`{name}`")
+    )
