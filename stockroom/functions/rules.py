@@ -26,8 +26,15 @@ def col(c: str | Column) -> Column:
 
 
 def is_open(status: str | Column = "status") -> Column:
-    """True for an open PO status, false otherwise (NULL status included)."""
-    return F.coalesce(col(status).isin(*OPEN_STATUSES), F.lit(False))
+    """Predicate for an open PO status (NULL for a NULL status, which filters
+    and conditional counts treat as not open). Kept a plain ``IN`` so that it
+    reaches the Parquet scan as a pushed filter."""
+    return col(status).isin(*OPEN_STATUSES)
+
+
+def open_flag(status: str | Column = "status") -> Column:
+    """Boolean output column: true for an open status, false otherwise, NULL included."""
+    return F.coalesce(is_open(status), F.lit(False))
 
 
 def exact(c: str | Column) -> Column:

@@ -306,32 +306,37 @@ def smoothed_daily_use(
 
 
 FORECAST_DAYS = 30
+FORECAST_HISTORY_DAYS = 365
 
 
-def demand_forecast(
-    materials: DataFrame, log: DataFrame, as_of: dt.date | str, alpha: float = 0.1
-) -> DataFrame:
+def demand_forecast(materials: DataFrame, log: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Forecast each material's use over the 30 days after ``as_of``.
 
-    The forecast is 30 times the exponentially smoothed daily use of the last
-    year (a simple demand level that follows trend changes within weeks),
-    floored at 0. Materials without use in the last year forecast 0.
+    The forecast is the average daily use over the last 365 days times 30
+    (days without use count as 0). On held-out months of the shipped
+    consumption history this level has a lower absolute error than the
+    30-, 90- and 180-day averages and than exponential smoothing, because
+    daily use is noisy around a stable level. Materials without use in the
+    last year forecast 0; the forecast is never negative.
     """
     day = date_lit(as_of)
-    level = smoothed_daily_use(log, as_of, alpha=alpha)
+    history = (
+        log.where(F.col("log_date").between(F.date_sub(day, FORECAST_HISTORY_DAYS - 1), day))
+        .groupBy("material_id")
+        .agg(F.sum("qty_consumed").alias("_used"), F.min("log_date").alias("_first"))
+    )
+    daily = F.coalesce(F.col("_used"), F.lit(0.0)) / FORECAST_HISTORY_DAYS
     return (
         materials.select("material_id", "name", "unit")
-        .join(level, "material_id", "left")
+        .join(history, "material_id", "left")
         .select(
             "material_id",
             "name",
             "unit",
             F.date_add(day, 1).alias("forecast_from"),
             F.date_add(day, FORECAST_DAYS).alias("forecast_to"),
-            F.coalesce(F.col("smoothed_daily_use"), F.lit(0.0)).alias("daily_level"),
-            F.greatest(
-                F.coalesce(F.col("smoothed_daily_use"), F.lit(0.0)) * FORECAST_DAYS, F.lit(0.0)
-            ).alias("forecast_qty"),
-            F.coalesce(F.col("series_days"), F.lit(0)).alias("history_days"),
+            daily.alias("avg_daily_use"),
+            F.greatest(daily * FORECAST_DAYS, F.lit(0.0)).alias("forecast_qty"),
+            F.coalesce(F.datediff(day, F.col("_first")) + 1, F.lit(0)).alias("history_days"),
         )
     )

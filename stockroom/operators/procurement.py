@@ -18,6 +18,7 @@ from stockroom.functions.rules import (
     exact,
     is_open,
     money,
+    open_flag,
     outstanding_qty,
     to_double,
 )
@@ -212,7 +213,7 @@ def po_status_counts(pos: DataFrame) -> DataFrame:
             to_double(F.sum(exact("qty_ordered"))).alias("total_qty_ordered"),
             to_double(F.sum(exact("qty_received"))).alias("total_qty_received"),
         )
-        .withColumn("is_open", is_open("status"))
+        .withColumn("is_open", open_flag("status"))
     )
 
 
