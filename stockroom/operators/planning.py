@@ -305,6 +305,59 @@ def smoothed_daily_use(
     )
 
 
+# One-sided 95% service level, in standard deviations of daily demand.
+SERVICE_Z = 1.645
+VARIABILITY_DAYS = 90
+
+
+def safety_stock_review(
+    materials: DataFrame, suppliers: DataFrame, log: DataFrame, as_of: dt.date | str
+) -> DataFrame:
+    """Reorder level against a reorder point with safety stock.
+
+    Daily demand over the 90 days ending on ``as_of`` (days without use count
+    as 0) gives a mean and a population standard deviation; over the
+    supplier's stated lead time L:
+    safety_stock = 1.645 * std * sqrt(L) and reorder_point = mean * L + safety_stock.
+    ``reorder_level_gap`` = reorder_level - reorder_point, negative when the
+    level is too low for a 95% service level. Moments come from per-day sums
+    and sums of squares, so idle days are never materialised. Materials need a
+    known supplier with a stated lead time.
+    """
+    day = date_lit(as_of)
+    daily = (
+        log.where(F.col("log_date").between(F.date_sub(day, VARIABILITY_DAYS - 1), day))
+        .groupBy("material_id", "log_date")
+        .agg(F.coalesce(F.sum("qty_consumed"), F.lit(0.0)).alias("_x"))
+        .groupBy("material_id")
+        .agg(F.sum("_x").alias("_s1"), F.sum(F.col("_x") * F.col("_x")).alias("_s2"))
+    )
+    mean = F.coalesce(F.col("_s1"), F.lit(0.0)) / VARIABILITY_DAYS
+    variance = F.greatest(
+        F.coalesce(F.col("_s2"), F.lit(0.0)) / VARIABILITY_DAYS - mean * mean, F.lit(0.0)
+    )
+    std = F.sqrt(variance)
+    lead = F.col("avg_lead_days")
+    safety = SERVICE_Z * std * F.sqrt(lead.cast("double"))
+    point = mean * lead + safety
+    directory = suppliers.where(lead.isNotNull() & (lead >= 0)).select("supplier_id", "avg_lead_days")
+    return (
+        materials.join(directory, "supplier_id", "inner")
+        .join(daily, "material_id", "left")
+        .select(
+            "material_id",
+            "supplier_id",
+            "avg_lead_days",
+            mean.alias("mean_daily_use"),
+            std.alias("std_daily_use"),
+            safety.alias("safety_stock"),
+            point.alias("reorder_point"),
+            "reorder_level",
+            (F.col("reorder_level") - point).alias("reorder_level_gap"),
+        )
+    )
+
+
 FORECAST_DAYS = 30
 FORECAST_HISTORY_DAYS = 365
 

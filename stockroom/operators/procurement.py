@@ -284,3 +284,23 @@ def supplier_open_order_exposure(
         "outstanding_qty",
         "outstanding_value_inr",
     )
+
+
+def inbound_value_by_warehouse(pos: DataFrame, materials: DataFrame) -> DataFrame:
+    """Open POs per receiving warehouse (the material's, exact text, NULL its
+    own row): count, quantity and value still to arrive.
+
+    Only POs of known materials count; value terms with a NULL unit cost or
+    ordered quantity are skipped. Tells each store how much is on its way.
+    """
+    due = outstanding_qty()
+    return (
+        pos.where(is_open())
+        .join(materials.select("material_id", "warehouse", "unit_cost"), "material_id", "inner")
+        .groupBy("warehouse")
+        .agg(
+            F.count(F.lit(1)).alias("open_po_count"),
+            to_double(F.sum(due)).alias("outstanding_qty"),
+            money(F.sum(due * exact("unit_cost"))).alias("outstanding_value_inr"),
+        )
+    )

@@ -7,6 +7,7 @@ deliver events out of order. A PO's events are therefore always ordered by
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,14 +48,63 @@ def po_status_history(updates: DataFrame) -> DataFrame:
     """Validity interval of every distinct event.
 
     ``valid_to`` is the time of the PO's next event, NULL for the last one,
-    which is the only current row. Copies are removed after clustering the
-    feed by PO, so deduplication and the window share one shuffle.
+    which is the only current row.
+
+    A window partitioned by PO would put all events of one PO in one task, so
+    a PO with a large share of the feed would stall the job. Instead the
+    deduplicated feed is sorted by (po_id, updated_at, update_id) with a
+    distributed range sort and checkpointed; each partition finds the next
+    event of its own rows, and the last row of a partition takes the first
+    row of the next non-empty partition (a table with one row per partition)
+    when both belong to the same PO. Copies are removed first by update id,
+    which Spark combines map-side however many copies an event has.
     """
-    by_po = Window.partitionBy("po_id").orderBy(*EVENT_ORDER)
-    events = updates.repartition("po_id").dropDuplicates(["po_id", "update_id"])
-    valid_to = F.lead("updated_at").over(by_po)
-    is_last = F.lead("update_id").over(by_po).isNull()
-    return events.select(
+    events = updates.dropDuplicates(["update_id"])
+    ordered = (
+        events.orderBy(*[F.col(c).asc() for c in ("po_id", *EVENT_ORDER)])
+        .checkpoint(eager=True)
+        .withColumn("_part", F.spark_partition_id())
+    )
+    first_of_part = ordered.groupBy("_part").agg(
+        F.min_by(F.struct("po_id", "updated_at"), F.struct("po_id", *EVENT_ORDER)).alias("_first")
+    )
+    following = Window.orderBy("_part")
+    boundary = first_of_part.select(
+        "_part",
+        F.lead(F.col("_first.po_id")).over(following).alias("_next_part_po"),
+        F.lead(F.col("_first.updated_at")).over(following).alias("_next_part_at"),
+    )
+
+    def next_within_partition(batches):
+        # Defined here so executors receive it by value. Rows arrive in sort
+        # order; a partition may span several Arrow batches.
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if len(pdf) == 0:
+                continue
+            carry = pdf.iloc[[-1]].drop(columns=["_next_at", "_is_last"], errors="ignore")
+            body = pdf.iloc[:-1].copy()
+            same = body["po_id"].to_numpy() == pdf["po_id"].iloc[1:].to_numpy()
+            body["_next_at"] = pdf["updated_at"].iloc[1:].where(same).to_numpy()
+            body["_is_last"] = False
+            yield body
+        if carry is not None:
+            last = carry.copy()
+            last["_next_at"] = pd.NaT
+            last["_is_last"] = True
+            yield last
+
+    columns = ["update_id", "po_id", "status", "qty_received", "actual_delivery", "updated_at", "_part"]
+    within = ordered.select(*columns).mapInPandas(
+        next_within_partition,
+        "update_id long, po_id string, status string, qty_received double, "
+        "actual_delivery date, updated_at timestamp, _part int, _next_at timestamp, _is_last boolean",
+    )
+    crosses = F.col("_is_last") & (F.col("_next_part_po") == F.col("po_id"))
+    valid_to = F.when(crosses, F.col("_next_part_at")).otherwise(F.col("_next_at"))
+    return within.join(F.broadcast(boundary), "_part", "left").select(
         "update_id",
         "po_id",
         "status",
@@ -62,7 +112,7 @@ def po_status_history(updates: DataFrame) -> DataFrame:
         "actual_delivery",
         F.col("updated_at").alias("valid_from"),
         valid_to.alias("valid_to"),
-        is_last.alias("is_current"),
+        valid_to.isNull().alias("is_current"),
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.functions.rules import is_open
+from stockroom.functions.rules import is_open, money, value_of
 
 
 def supplier_directory_by_city(suppliers: DataFrame) -> DataFrame:
@@ -109,3 +109,32 @@ def supplier_scorecard(suppliers: DataFrame, materials: DataFrame, pos: DataFram
             ),
         )
     )
+
+
+def supplier_concentration(suppliers: DataFrame, materials: DataFrame) -> DataFrame:
+    """How much of the stock value depends on each supplier.
+
+    One row per material supplier id (exact text, NULL its own row):
+    material_count, stock_value_inr (exact, rounded) and value_share of the
+    total stock value; largest value first (NULL last), then supplier id. The
+    total is a scalar subquery over the per-supplier sums and the order is a
+    distributed sort, so no single task sees every supplier.
+    """
+    per_supplier = materials.groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("material_count"),
+        F.sum(value_of("current_stock", "unit_cost")).alias("_value"),
+    )
+    total = per_supplier.agg(F.sum("_value")).scalar()
+    names = suppliers.select("supplier_id", F.col("name").alias("supplier_name"))
+    share = F.when(total != 0, (F.col("_value") / total).cast("double"))
+    return (
+        per_supplier.join(names, "supplier_id", "left")
+        .orderBy(F.col("_value").desc_nulls_last(), F.col("supplier_id").asc_nulls_first())
+        .select(
+            "supplier_id",
+            "supplier_name",
+            "material_count",
+            money(F.col("_value")).alias("stock_value_inr"),
+            share.alias("value_share"),
+        )
+    )

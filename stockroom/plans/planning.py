@@ -70,3 +70,11 @@ def demand_forecast(spark: SparkSession, location: str, as_of: dt.date | str | N
     """Each material's forecast use over the next 30 days."""
     inv = Inventory(spark, location)
     return planning.demand_forecast(inv.materials, inv.log, resolve_as_of(spark, as_of))
+
+
+def safety_stock_review(spark: SparkSession, location: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Reorder levels against a reorder point with 95% safety stock."""
+    inv = Inventory(spark, location)
+    return planning.safety_stock_review(
+        inv.materials, inv.suppliers, inv.log, resolve_as_of(spark, as_of)
+    )

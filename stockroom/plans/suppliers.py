@@ -29,3 +29,9 @@ def supplier_scorecard(spark: SparkSession, location: str) -> DataFrame:
     """One row per supplier with rating, materials, open POs and punctuality."""
     inv = Inventory(spark, location)
     return suppliers.supplier_scorecard(inv.suppliers, inv.materials, inv.pos)
+
+
+def supplier_concentration(spark: SparkSession, location: str) -> DataFrame:
+    """Share of stock value held per supplier, largest first."""
+    inv = Inventory(spark, location)
+    return suppliers.supplier_concentration(inv.suppliers, inv.materials)

@@ -15,6 +15,8 @@ repeating a file.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,11 @@ from stockroom.session import new_work_dir
 from stockroom.sources.schemas import CONSUMPTION_LOG, same_columns
 from stockroom.streaming.sinks import read_folder_stream, run_until_caught_up
 
+# Files taken per micro-batch unless the caller says otherwise, and footer
+# reads run at once while checking a batch's files.
+FILES_PER_BATCH = 1000
+FOOTER_READERS = 16
+
 REJECTS_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -47,9 +54,11 @@ class ConsumptionIngest:
         # The batch's file names: a metadata-only scan, so a file with
         # conflicting column types is listed, not decoded.
         paths = sorted(r["path"] for r in batch.select("path").distinct().collect())
+        # Footers are read concurrently; each read touches one file's metadata.
+        with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
+            schemas = list(pool.map(lambda path: self.spark.read.parquet(path).schema, paths))
         accepted, rejected = [], []
-        for path in paths:
-            schema = self.spark.read.parquet(path).schema
+        for path, schema in zip(paths, schemas):
             if same_columns(schema, CONSUMPTION_LOG):
                 accepted.append(path)
             else:
@@ -98,7 +107,8 @@ def consumption_incremental_ingest(
     spark.createDataFrame([], REJECTS_SCHEMA).write.mode("overwrite").parquet(
         f"{target}/rejects/batch_id=-1"
     )
-    files = read_folder_stream(spark, source_folder, CONSUMPTION_LOG, max_files_per_trigger).select(
+    per_batch = max_files_per_trigger or FILES_PER_BATCH
+    files = read_folder_stream(spark, source_folder, CONSUMPTION_LOG, per_batch).select(
         F.col("_metadata.file_path").alias("path")
     )
     query = (

@@ -133,3 +133,41 @@ def test_sliding_windows_brute_force(spark):
                 total = (total or 0.0) + qty
             expected[(mid, start)] = (total, count + 1)
     assert got == expected
+
+
+def test_status_history_with_one_hot_po(spark):
+    # Made-up feed: one PO holds most events (with copies and ties in time),
+    # so the sorted feed splits it over several partitions.
+    import datetime as dt
+
+    from stockroom.operators.status_feed import po_status_history
+
+    base = dt.datetime(2026, 1, 1)
+    rows, uid = [], 0
+    for i in range(600):
+        uid += 1
+        at = base + dt.timedelta(minutes=i // 2)  # pairs share updated_at
+        rows.append((uid, "HOT", "Pending" if i % 3 else "Delayed", None, None, at))
+        if i % 50 == 0:
+            rows.append((uid, "HOT", "Pending" if i % 3 else "Delayed", None, None, at))
+    for j in range(40):
+        uid += 1
+        rows.append((uid, f"PO{j % 7}", "In Transit", float(j), None, base + dt.timedelta(hours=j)))
+    feed = spark.createDataFrame(rows, PO_STATUS_UPDATES).repartition(5)
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.update_id: (r.valid_to, r.is_current) for r in po_status_history(feed).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    distinct = {r[0]: r for r in rows}
+    by_po = {}
+    for r in distinct.values():
+        by_po.setdefault(r[1], []).append(r)
+    expected = {}
+    for events in by_po.values():
+        events.sort(key=lambda r: (r[5], r[0]))
+        for a, b in zip(events, events[1:] + [None]):
+            expected[a[0]] = (b[5] if b else None, b is None)
+    assert got == expected
