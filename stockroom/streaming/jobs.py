@@ -78,24 +78,38 @@ def daily_material_updates(log: DataFrame) -> DataFrame:
     )
 
 
-def sliding_window_updates(log: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """Totals per material over ``days``-day windows sliding by one day.
-
-    A row belongs to the windows starting on each of the ``days`` days ending
-    on its ``log_date``; windows are computed on dates, independent of the
-    session time zone.
+def sliding_windows_from_daily(daily: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Totals per material over ``days``-day windows sliding by one day, from
+    per-(day, material) totals.
+
+    A day belongs to the windows starting on each of the ``days`` days ending
+    on it; windows are computed on dates, independent of the session time
+    zone. Working from daily totals keeps the input ``days`` times smaller
+    than exploding every log row.
     """
     starts = F.sequence(F.date_sub(F.col("log_date"), days - 1), F.col("log_date"))
     return (
-        log.select("material_id", "qty_consumed", F.explode(starts).alias("window_start"))
+        daily.select("material_id", "total_qty", "entry_count", F.explode(starts).alias("window_start"))
         .groupBy("material_id", "window_start")
         .agg(
-            F.sum("qty_consumed").alias("total_qty"),
-            F.count(F.lit(1)).alias("entry_count"),
+            F.sum("total_qty").alias("total_qty"),
+            F.sum("entry_count").alias("entry_count"),
+        )
+        .select(
+            "material_id",
+            "window_start",
+            F.date_add("window_start", days).alias("window_end"),
+            "total_qty",
+            "entry_count",
         )
     )
 
 
+def sliding_window_updates(log: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Sliding-window totals computed directly from log rows (batch or stream)."""
+    return sliding_windows_from_daily(daily_material_updates(log), days)
+
+
 def _run(
     spark: SparkSession,
     stream: DataFrame,
@@ -164,15 +178,15 @@ def consumption_sliding_window_totals(
     target: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Consumption per material over 7-day windows sliding by one day."""
+    """Consumption per material over 7-day windows sliding by one day.
+
+    The stream keeps running totals per (day, material), the same state as
+    the daily-totals job, so late rows update their day; the windows are
+    derived from those totals when read. State stays one entry per day and
+    material instead of seven per log row.
+    """
     log = read_table_stream(spark, location, "consumption_log", max_files_per_trigger)
-    windows = _run(
-        spark, sliding_window_updates(log), ["material_id", "window_start"], "sliding_windows", target
+    daily = _run(
+        spark, daily_material_updates(log), ["log_date", "material_id"], "sliding_windows", target
     ).current()
-    return windows.select(
-        "material_id",
-        "window_start",
-        F.date_add("window_start", WINDOW_DAYS).alias("window_end"),
-        "total_qty",
-        "entry_count",
-    )
+    return sliding_windows_from_daily(daily)

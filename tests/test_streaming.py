@@ -124,6 +124,10 @@ def test_sliding_windows_brute_force(spark):
         (r.material_id, r.window_start): (r.total_qty, r.entry_count)
         for r in jobs.sliding_window_updates(log).collect()
     }
+    assert all(
+        r.window_end == r.window_start + dt.timedelta(days=7)
+        for r in jobs.sliding_window_updates(log).collect()
+    )
     expected = {}
     for day, mid, _, qty in rows:
         for back in range(7):
