@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle
 # sizes at runtime and splits skewed join partitions; UTC keeps timestamps of
-# the status feed stable; RocksDB keeps large streaming state off the JVM heap.
+# the status feed stable; RocksDB keeps large streaming state off the JVM heap;
+# Spark removes checkpoint files once the checkpointed data is unreferenced.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -22,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -36,35 +36,40 @@ def _event_key():
     return F.struct(*[F.col(c) for c in EVENT_ORDER])
 
 
-def _distinct_events() -> F.Column:
-    # Streaming aggregations do not support DISTINCT; the set of update ids
-    # per key serves the same purpose and ignores repeated copies.
-    return F.size(F.collect_set("update_id")).cast("long")
+def distinct_events(feed: DataFrame) -> DataFrame:
+    """The feed without repeated copies of an event.
+
+    The streaming deduplication keeps one state entry per event id, spread
+    over partitions by that id, so a PO with very many events does not grow
+    one large state value. Without a watermark no event is ever dropped as
+    late; the price is that event ids are remembered for the life of the query.
+    """
+    return feed.dropDuplicates(["update_id"])
 
 
 def po_state_updates(feed: DataFrame) -> DataFrame:
     """Current state per PO from a stream of status events (copies count once;
     events ordered by ``updated_at`` then ``update_id``, never by arrival)."""
     key = _event_key()
-    return feed.groupBy("po_id").agg(
+    return distinct_events(feed).groupBy("po_id").agg(
         F.max_by("status", key).alias("status"),
         F.max_by("qty_received", F.when(F.col("qty_received").isNotNull(), key)).alias("qty_received"),
         F.max_by("actual_delivery", F.when(F.col("actual_delivery").isNotNull(), key)).alias(
             "actual_delivery"
         ),
         F.max("updated_at").alias("last_updated_at"),
-        _distinct_events().alias("event_count"),
+        F.count(F.lit(1)).alias("event_count"),
     )
 
 
 def delayed_alert_updates(feed: DataFrame) -> DataFrame:
     """One alert per PO reported Delayed: earliest such event and their number."""
     return (
-        feed.where(F.col("status") == "Delayed")
+        distinct_events(feed.where(F.col("status") == "Delayed"))
         .groupBy("po_id")
         .agg(
             F.min("updated_at").alias("first_delayed_at"),
-            _distinct_events().alias("delayed_event_count"),
+            F.count(F.lit(1)).alias("delayed_event_count"),
         )
     )
 
