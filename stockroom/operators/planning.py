@@ -18,11 +18,11 @@ from stockroom.functions.rules import (
     exact,
     is_open,
     money,
-    to_double,
     value_of,
 )
 from stockroom.operators.consumption import recent_use
 from stockroom.operators.stock import material_availability
+from stockroom.session import scratch_root
 
 COVER_DAYS = 30
 HORIZON_DAYS = 365
@@ -215,6 +215,7 @@ def abc_classification(materials: DataFrame, log: DataFrame, as_of: dt.date | st
     sum is computed in place, and per-partition offsets (one small row per
     partition) are added afterwards.
     """
+    scratch_root(materials.sparkSession)
     values = (
         materials.select("material_id", "unit_cost")
         .join(recent_use(log, as_of, 365), "material_id", "inner")

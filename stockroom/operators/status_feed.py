@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom.session import scratch_root
+
 EVENT_ORDER = ("updated_at", "update_id")
 
 
@@ -59,6 +61,7 @@ def po_status_history(updates: DataFrame) -> DataFrame:
     when both belong to the same PO. Copies are removed first by update id,
     which Spark combines map-side however many copies an event has.
     """
+    scratch_root(updates.sparkSession)
     events = updates.dropDuplicates(["update_id"])
     ordered = (
         events.orderBy(*[F.col(c).asc() for c in ("po_id", *EVENT_ORDER)])

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators import planning
 from stockroom.plans.common import Inventory, resolve_as_of
-from stockroom.session import scratch_root
 
 
 def days_of_cover(spark: SparkSession, location: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -54,7 +53,6 @@ def abc_classification(spark: SparkSession, location: str, as_of: dt.date | str
 
     The ranked values are checkpointed under the session's checkpoint folder.
     """
-    scratch_root(spark)
     inv = Inventory(spark, location)
     return planning.abc_classification(inv.materials, inv.log, resolve_as_of(spark, as_of))
 
