@@ -14,7 +14,8 @@ Layout:
 * ``stockroom.plans``     - jobs that bind tables at a location to operators.
 * ``stockroom.streaming`` - streaming jobs over the status feed and the log.
 
-Every operator builds a lazy Spark plan; nothing is collected to the driver.
+Every operator builds a lazy Spark plan; no operator collects data rows to the
+Spark driver.
 """
 
 __all__ = ["operators", "sources", "functions", "plans", "streaming"]
