@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.session import scratch_root
+
 # Relative standard deviation of the HyperLogLog++ distinct-count sketch.
 DISTINCT_RSD = 0.02
 # Accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
@@ -52,9 +54,15 @@ def approx_heavy_consumers(log: DataFrame, share: float = HEAVY_SHARE) -> DataFr
     """Materials with at least ``share`` of all log rows, with their entry counts.
 
     One pass over the log: rows are counted per material with map-side
-    combining, and the total is a scalar subquery summing those (far fewer)
-    counts. The counts are exact, which is within any estimate's error bound.
+    combining and the (far fewer) counts are checkpointed, so the total and
+    the filter both read the counts instead of scanning the log again. The
+    counts are exact, which is within any estimate's error bound.
     """
-    counts = log.groupBy("material_id").agg(F.count(F.lit(1)).alias("approx_entry_count"))
+    scratch_root(log.sparkSession)
+    counts = (
+        log.groupBy("material_id")
+        .agg(F.count(F.lit(1)).alias("approx_entry_count"))
+        .checkpoint(eager=True)
+    )
     total = counts.agg(F.sum("approx_entry_count")).scalar()
     return counts.where(F.col("approx_entry_count") >= total * share)
