@@ -1,4 +1,7 @@
-"""Edge cases on small hand-built tables: boundaries, NULLs, dirty text, ties."""
+"""Edge cases on small hand-built tables: boundaries, NULLs, dirty text, ties.
+
+All materials, suppliers, orders and log rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 

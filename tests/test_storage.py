@@ -37,6 +37,7 @@ def test_load_rejects_file_with_other_types(spark, small_dir, work_dir):
     os.makedirs(src)
     for name in ("raw_materials", "suppliers", "purchase_orders"):
         os.link(f"{small_dir}/{name}.parquet", f"{src}/{name}.parquet")
+    # A deliberately wrong file made up for the test: quantities stored as text.
     bad = spark.read.parquet(f"{small_dir}/consumption_log.parquet").withColumn(
         "qty_consumed", F.col("qty_consumed").cast("string")
     )
@@ -88,6 +89,7 @@ def test_ingest_exactly_once_with_restart_and_rejects(spark, small_dir, work_dir
     # A repeated file content: rows appear twice in the table, as delivered.
     for i, piece in enumerate([pieces[0], pieces[1], pieces[0]]):
         _write_part(piece, staging, f"good_{i}")
+    # A deliberately wrong file made up for the test: dates stored as text.
     _write_part(log.limit(5).withColumn("log_date", F.col("log_date").cast("string")), staging, "bad")
     for name in ("good_0", "bad"):
         os.rename(f"{staging}/{name}.parquet", f"{inbox}/{name}.parquet")
