@@ -133,6 +133,48 @@ def projected_stockout_date(
     )
 
 
+def stockout_before_next_arrival(
+    materials: DataFrame, pos: DataFrame, log: DataFrame, as_of: dt.date | str
+) -> DataFrame:
+    """Materials projected to run out before any open PO can arrive.
+
+    The stock-out day is that of ``projected_stockout_date``. The next arrival
+    is the earliest arrival day (expected date, or the day after ``as_of`` when
+    overdue) of the material's open POs with goods still due; none means no
+    help is on its way. A material appears when it runs out before that day,
+    with ``days_without_stock`` from the stock-out day to the next arrival
+    (NULL when nothing is due). These are the POs to expedite or the
+    materials to order now.
+    """
+    day = date_lit(as_of)
+    due = F.coalesce(exact("qty_ordered"), F.lit(0).cast(EXACT)) - F.coalesce(
+        exact("qty_received"), F.lit(0).cast(EXACT)
+    )
+    next_arrival = (
+        pos.where(is_open() & F.col("expected_date").isNotNull() & (due > 0))
+        .groupBy("material_id")
+        .agg(F.min(F.greatest(F.col("expected_date"), F.date_add(day, 1))).alias("next_arrival_date"))
+    )
+    return (
+        projected_stockout_date(materials, pos, log, as_of)
+        .where(F.col("stockout_date").isNotNull())
+        .join(next_arrival, "material_id", "left")
+        .where(
+            F.col("next_arrival_date").isNull()
+            | (F.col("stockout_date") < F.col("next_arrival_date"))
+        )
+        .join(materials.select("material_id", "name", "warehouse"), "material_id", "inner")
+        .select(
+            "material_id",
+            "name",
+            "warehouse",
+            "stockout_date",
+            "next_arrival_date",
+            F.datediff("next_arrival_date", "stockout_date").cast("long").alias("days_without_stock"),
+        )
+    )
+
+
 def reorder_point_review(
     materials: DataFrame, suppliers: DataFrame, log: DataFrame, as_of: dt.date | str
 ) -> DataFrame:

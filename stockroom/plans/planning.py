@@ -26,6 +26,16 @@ def projected_stockout_date(
     )
 
 
+def stockout_before_next_arrival(
+    spark: SparkSession, location: str, as_of: dt.date | str | None = None
+) -> DataFrame:
+    """Materials projected to run out before any open PO arrives."""
+    inv = Inventory(spark, location)
+    return planning.stockout_before_next_arrival(
+        inv.materials, inv.pos, inv.log, resolve_as_of(spark, as_of)
+    )
+
+
 def reorder_point_review(
     spark: SparkSession, location: str, as_of: dt.date | str | None = None
 ) -> DataFrame:
