@@ -10,6 +10,8 @@ earlier attempt of the same batch left.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,33 +65,82 @@ class BatchLog:
     Update-mode aggregations emit, per batch, the new value of every key the
     batch changed. ``current()`` returns the latest value of each key, which
     is the aggregation's whole result table.
+
+    Every ``compact_every`` batches the log is folded into a snapshot
+    (``<path>_snapshots/upto=<n>``), and reads start from the latest snapshot
+    plus the batches after it, so reading stays bounded however long the
+    stream runs. A replayed batch rewrites the same snapshot, because the
+    snapshot depends only on batches up to its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        keys: list[str],
+        compact_every: int = 50,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.snapshots = f"{self.path}_snapshots"
         self.schema = schema
         self.keys = keys
-        # An empty placeholder batch keeps the folder readable before any
-        # real batch has been written.
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(
-            f"{self.path}/batch_id=-1"
-        )
+        self.compact_every = compact_every
+        # Empty placeholders keep both folders readable before any batch.
+        empty = spark.createDataFrame([], schema)
+        empty.write.mode("overwrite").parquet(f"{self.path}/batch_id=-1")
+        empty.write.mode("overwrite").parquet(f"{self.snapshots}/upto=-1")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
 
     def changes(self) -> DataFrame:
-        with_batch = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
-        return self.spark.read.schema(with_batch).parquet(self.path)
+        return self.spark.read.schema(_with_column(self.schema, "batch_id")).parquet(self.path)
 
-    def current(self) -> DataFrame:
+    def _snapshot_table(self) -> DataFrame:
+        return self.spark.read.schema(_with_column(self.schema, "upto")).parquet(self.snapshots)
+
+    def _snapshot_ids(self) -> list[int]:
+        # From the file listing, not the rows: an empty snapshot still counts.
+        found = (re.search(r"/upto=(-?\d+)/", f) for f in self._snapshot_table().inputFiles())
+        return sorted({int(m.group(1)) for m in found if m} | {-1})
+
+    def _latest_snapshot(self) -> int:
+        return self._snapshot_ids()[-1]
+
+    def _state(self, upto: int | None = None) -> DataFrame:
+        base_id = self._latest_snapshot() if upto is None else self._latest_snapshot_before(upto)
+        base = (
+            self._snapshot_table()
+            .where(F.col("upto") == base_id)
+            .withColumnRenamed("upto", "batch_id")
+        )
+        later = self.changes().where(F.col("batch_id") > base_id)
+        if upto is not None:
+            later = later.where(F.col("batch_id") <= upto)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = self.changes().groupBy(*self.keys).agg(
+        latest = base.unionByName(later).groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
         )
         return latest.select(*self.keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
 
+    def _latest_snapshot_before(self, upto: int) -> int:
+        return max(i for i in self._snapshot_ids() if i < upto)
+
+    def compact(self, upto: int) -> None:
+        """Fold batches up to ``upto`` into the snapshot ``upto``."""
+        self._state(upto).write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
+
+    def current(self) -> DataFrame:
+        return self._state()
+
+
+def _with_column(schema: T.StructType, name: str) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(name, T.LongType())])
+
 
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to process everything present at start."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockroom.operators.status_feed import po_current_state
@@ -66,7 +67,8 @@ def test_po_state_survives_restart(spark, small_dir, work_dir):
     _same(log.current(), expected)
 
 
-def test_replayed_batch_is_not_counted_twice(spark, small_dir, work_dir):
+@pytest.mark.parametrize("compact_every", [1, 50])
+def test_replayed_batch_is_not_counted_twice(spark, small_dir, work_dir, compact_every):
     parts = _arrivals(spark, small_dir, "consumption_log", f"{work_dir}/log", 3)
     inbox, target = f"{work_dir}/inbox", f"{work_dir}/daily"
     _drop_into(parts, inbox)
@@ -76,7 +78,9 @@ def test_replayed_batch_is_not_counted_twice(spark, small_dir, work_dir):
             read_folder_stream(spark, inbox, CONSUMPTION_LOG, max_files_per_trigger=1)
         )
 
-    log = BatchLog(spark, f"{target}/changes", stream().schema, ["log_date", "material_id"])
+    log = BatchLog(
+        spark, f"{target}/changes", stream().schema, ["log_date", "material_id"], compact_every
+    )
     run_until_caught_up(start_update_stream(stream(), log, f"{target}/checkpoint"))
     # Forget that the last batch committed: the restarted query runs it again.
     commits = sorted(Path(f"{target}/checkpoint/commits").glob("[0-9]*"), key=lambda p: int(p.name))
@@ -85,8 +89,10 @@ def test_replayed_batch_is_not_counted_twice(spark, small_dir, work_dir):
     if crc.exists():
         crc.unlink()
     run_until_caught_up(start_update_stream(stream(), log, f"{target}/checkpoint"))
-    totals = log.current().groupBy().agg(F.sum("entry_count").alias("n")).collect()[0].n
+    current = log.current()
+    totals = current.groupBy().agg(F.sum("entry_count").alias("n")).collect()[0].n
     assert totals == spark.read.parquet(f"{small_dir}/consumption_log.parquet").count()
+    assert current.count() == current.select("log_date", "material_id").distinct().count()
 
 
 def test_stream_jobs_match_batch_results(spark, small_dir):
