@@ -1,0 +1 @@
+"""Column rules shared by the operators (see ``stockroom.functions.rules``)."""

@@ -1,0 +1,2 @@
+"""Streaming jobs (``jobs``), restart-safe sinks (``sinks``) and exactly-once
+file ingest (``ingest``)."""
