@@ -221,6 +221,31 @@ def consumption_cube(log: DataFrame, materials: DataFrame) -> DataFrame:
     )
 
 
+def consumption_by_warehouse_month(log: DataFrame, materials: DataFrame) -> DataFrame:
+    """Monthly consumption quantity and value per warehouse and category.
+
+    Rows of known materials count, repeats included; warehouse and category
+    are the material's, exact text, NULL its own value. The log is first
+    reduced to one row per (material, month), then valued at the material's
+    unit cost (exact, rounded after summing) and rolled up.
+    """
+    per_material = log.groupBy(
+        "material_id", F.trunc("log_date", "month").alias("month_start")
+    ).agg(F.sum("qty_consumed").alias("_qty"), F.count(F.lit(1)).alias("_n"))
+    return (
+        per_material.join(
+            materials.select("material_id", "warehouse", "category", "unit_cost"), "material_id", "inner"
+        )
+        .groupBy("warehouse", "category", "month_start")
+        .agg(
+            F.sum("_qty").alias("total_qty"),
+            money(F.sum(exact("_qty") * exact("unit_cost"))).alias("consumption_value_inr"),
+            F.sum("_n").alias("entry_count"),
+            F.count(F.lit(1)).alias("material_count"),
+        )
+    )
+
+
 def consumption_anomaly_days(log: DataFrame) -> DataFrame:
     """Days on which a material's total is above its mean daily total plus three
     population standard deviations (materials with zero spread excluded)."""

@@ -80,6 +80,40 @@ def supplier_actual_lead_time(pos: DataFrame, suppliers: DataFrame) -> DataFrame
     )
 
 
+def supplier_delivery_trend(pos: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Punctuality per PO supplier and delivery month.
+
+    A PO counts in the month of its actual delivery when its supplier id,
+    expected date and actual delivery are known, whatever its status. Rows:
+    supplier_id, supplier_name (NULL when unknown), month_start,
+    delivered_count, on_time_count, on_time_rate and the mean signed delay
+    against the promised date.
+    """
+    per_month = (
+        pos.where(
+            F.col("supplier_id").isNotNull()
+            & F.col("expected_date").isNotNull()
+            & F.col("actual_delivery").isNotNull()
+        )
+        .groupBy("supplier_id", F.trunc("actual_delivery", "month").alias("month_start"))
+        .agg(
+            F.count(F.lit(1)).alias("delivered_count"),
+            F.count_if(F.col("actual_delivery") <= F.col("expected_date")).alias("on_time_count"),
+            F.avg(_delivery_delay()).alias("avg_delay_days"),
+        )
+    )
+    names = suppliers.select("supplier_id", F.col("name").alias("supplier_name"))
+    return per_month.join(names, "supplier_id", "left").select(
+        "supplier_id",
+        "supplier_name",
+        "month_start",
+        "delivered_count",
+        "on_time_count",
+        (F.col("on_time_count") / F.col("delivered_count")).alias("on_time_rate"),
+        "avg_delay_days",
+    )
+
+
 def supplier_scorecard(suppliers: DataFrame, materials: DataFrame, pos: DataFrame) -> DataFrame:
     """One row per supplier: rating, materials supplied, open POs, on-time rate.
 

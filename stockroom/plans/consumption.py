@@ -75,6 +75,12 @@ def consumption_cube(spark: SparkSession, location: str) -> DataFrame:
     return consumption.consumption_cube(inv.log, inv.materials)
 
 
+def consumption_by_warehouse_month(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly consumption quantity and value per warehouse and category."""
+    inv = Inventory(spark, location)
+    return consumption.consumption_by_warehouse_month(inv.log, inv.materials)
+
+
 def consumption_anomaly_days(spark: SparkSession, location: str) -> DataFrame:
     """Days far above a material's usual daily use."""
     return consumption.consumption_anomaly_days(Inventory(spark, location).log)

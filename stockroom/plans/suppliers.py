@@ -35,3 +35,9 @@ def supplier_concentration(spark: SparkSession, location: str) -> DataFrame:
     """Share of stock value held per supplier, largest first."""
     inv = Inventory(spark, location)
     return suppliers.supplier_concentration(inv.suppliers, inv.materials)
+
+
+def supplier_delivery_trend(spark: SparkSession, location: str) -> DataFrame:
+    """On-time rate and mean delay per supplier and delivery month."""
+    inv = Inventory(spark, location)
+    return suppliers.supplier_delivery_trend(inv.pos, inv.suppliers)
