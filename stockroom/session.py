@@ -6,8 +6,8 @@ create their own session: they take the caller's ``SparkSession``.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -65,12 +65,10 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the scratch root."""
-    root = scratch_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        import uuid
+    """A fresh, uniquely named folder path under the scratch root.
 
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    os.makedirs(local_root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=local_root)
+    Only the name is chosen here; Spark creates the folder on first write, on
+    whatever file system the root resolves to (a scheme-less root resolves
+    against the cluster's default file system, not the driver's disk).
+    """
+    return f"{scratch_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
