@@ -292,3 +292,14 @@ def split_validated(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = validated.where(F.col("reason").isNull()).drop("reason")
     quarantined = validated.where(F.col("reason").isNotNull())
     return clean, quarantined
+
+
+def write_validated(validated: DataFrame, path: str) -> None:
+    """Write clean and quarantined rows in one pass over the log.
+
+    The output is partitioned by ``outcome``: ``<path>/outcome=clean`` is the
+    clean table and ``<path>/outcome=quarantine`` the quarantine with reasons.
+    One job writes both, so the log is read once rather than once per table.
+    """
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    validated.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)

@@ -90,22 +90,29 @@ def consumption_ingest_validation(
     spark: SparkSession,
     location: str,
     as_of: dt.date | str | None = None,
-    clean_target: str | None = None,
-    quarantine_target: str | None = None,
+    target: str | None = None,
 ) -> DataFrame:
-    """Validate the log: write clean rows and quarantined rows with a reason.
+    """Validate the log into a clean table and a quarantine with reasons.
 
-    Returns the quarantine table as written.
+    Both are written in one pass under ``target`` (see ``read_clean_consumption``
+    and ``read_quarantined_consumption``); returns the quarantine as written.
     """
     inv = Inventory(spark, location)
     validated = consumption.validate_consumption(inv.log, inv.materials, resolve_as_of(spark, as_of))
-    clean, quarantined = consumption.split_validated(validated)
-    clean_target = clean_target or new_work_dir(spark, "consumption_clean")
-    quarantine_target = quarantine_target or new_work_dir(spark, "consumption_quarantine")
-    clean.write.mode("overwrite").parquet(clean_target)
-    quarantined.write.mode("overwrite").parquet(quarantine_target)
+    target = target or new_work_dir(spark, "consumption_validation")
+    consumption.write_validated(validated, target)
+    return read_quarantined_consumption(spark, target)
+
+
+def read_clean_consumption(spark: SparkSession, target: str) -> DataFrame:
+    """The clean consumption table written by ``consumption_ingest_validation``."""
+    return spark.read.schema(CONSUMPTION_LOG).parquet(f"{target.rstrip('/')}/outcome=clean")
+
+
+def read_quarantined_consumption(spark: SparkSession, target: str) -> DataFrame:
+    """The quarantined rows, with their reason, written by ``consumption_ingest_validation``."""
     schema = T.StructType(CONSUMPTION_LOG.fields + [T.StructField("reason", T.StringType())])
-    return spark.read.schema(schema).parquet(quarantine_target)
+    return spark.read.schema(schema).parquet(f"{target.rstrip('/')}/outcome=quarantine")
 
 
 def approx_distinct_materials_by_department(spark: SparkSession, location: str) -> DataFrame:

@@ -105,3 +105,16 @@ def test_ingest_exactly_once_with_restart_and_rejects(spark, small_dir, work_dir
     rejects = ConsumptionIngest(spark, f"{target}/table", f"{target}/rejects").rejects().collect()
     assert [Path(r.path).name for r in rejects] == ["bad.parquet"]
     assert table.schema == CONSUMPTION_LOG
+
+
+def test_validation_splits_the_log_once_into_clean_and_quarantine(spark, small_dir, work_dir):
+    from stockroom.plans import consumption as jobs
+
+    target = f"{work_dir}/validated"
+    quarantine = jobs.consumption_ingest_validation(spark, small_dir, "2026-06-30", target)
+    clean = jobs.read_clean_consumption(spark, target)
+    log = spark.read.parquet(f"{small_dir}/consumption_log.parquet")
+    together = clean.unionByName(quarantine.drop("reason"))
+    assert together.exceptAll(log).count() == 0 and log.exceptAll(together).count() == 0
+    assert quarantine.where(F.col("reason").isNull()).count() == 0
+    assert clean.columns == ["log_date", "material_id", "department", "qty_consumed"]
