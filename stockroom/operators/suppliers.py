@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.rules import is_open, money, value_of
+from stockroom.session import scratch_root
 
 
 def supplier_directory_by_city(suppliers: DataFrame) -> DataFrame:
@@ -151,12 +152,18 @@ def supplier_concentration(suppliers: DataFrame, materials: DataFrame) -> DataFr
     One row per material supplier id (exact text, NULL its own row):
     material_count, stock_value_inr (exact, rounded) and value_share of the
     total stock value; largest value first (NULL last), then supplier id. The
-    total is a scalar subquery over the per-supplier sums and the order is a
-    distributed sort, so no single task sees every supplier.
+    per-supplier sums are checkpointed, so the total and the rows both read
+    them instead of scanning the materials twice; the order is a distributed
+    sort, so no single task sees every supplier.
     """
-    per_supplier = materials.groupBy("supplier_id").agg(
-        F.count(F.lit(1)).alias("material_count"),
-        F.sum(value_of("current_stock", "unit_cost")).alias("_value"),
+    scratch_root(materials.sparkSession)
+    per_supplier = (
+        materials.groupBy("supplier_id")
+        .agg(
+            F.count(F.lit(1)).alias("material_count"),
+            F.sum(value_of("current_stock", "unit_cost")).alias("_value"),
+        )
+        .checkpoint(eager=True)
     )
     total = per_supplier.agg(F.sum("_value")).scalar()
     names = suppliers.select("supplier_id", F.col("name").alias("supplier_name"))
