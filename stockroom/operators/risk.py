@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.rules import date_lit
+from stockroom.session import scratch_root
 
 FEATURES = (
     "rating",
@@ -94,7 +95,10 @@ def po_delay_risk(
 ) -> DataFrame:
     """``po_id`` and ``late_probability`` for every PO ordered on or after ``cutoff``."""
     day = date_lit(cutoff)
-    features = _po_features(pos, materials, suppliers)
+    # The joined feature table feeds the imputer, the late rates, the model fit
+    # and the scoring; it is checkpointed so the joins run once.
+    scratch_root(pos.sparkSession)
+    features = _po_features(pos, materials, suppliers).checkpoint(eager=True)
     train = features.where((F.col("order_date") < day) & _is_labelled()).withColumn(
         "label", _label()
     )
