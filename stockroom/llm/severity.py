@@ -19,10 +19,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.quality import held_out_fold
 from stockroom.llm.sampling import sample_texts
 from stockroom.llm.tables import text_table
 from stockroom.llm.words import words_of
@@ -152,10 +151,10 @@ def learn_severity(
     return OrdinalModel(terms, *fit_ordinal(features, grades, len(grade_from) + 1))
 
 
-def score_severity(docs: DataFrame, model: OrdinalModel, id_column: str | Column = "doc_id") -> DataFrame:
+def score_severity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """Expected grade (``severity``), likeliest lower bound (``grade``) and ``toxic`` per text.
 
-    ``docs`` has an id and ``text``; other columns are ignored. ``grade`` is the
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. ``grade`` is the
     highest one reached with a probability of at least one half, and ``toxic``
     says whether it is above 0. Null and empty texts have no words, which makes
     them harmless. One row comes back per row.
@@ -171,14 +170,13 @@ def score_severity(docs: DataFrame, model: OrdinalModel, id_column: str | Column
                 columns = [pa.array(above.sum(axis=1)), pa.array(grades, pa.int32()), pa.array(grades > 0)]
                 yield pa.record_batch([batch.column(0), *columns], ["doc_id", "severity", "grade", "toxic"])
 
-    id_column = F.col(id_column) if isinstance(id_column, str) else id_column
-    rows = docs.select(id_column.cast("long").alias("doc_id"), F.col("text").cast("binary"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     return rows.mapInArrow(scored, "doc_id long, severity double, grade int, toxic boolean")
 
 
 def document_severity(spark: SparkSession, location: str) -> DataFrame:
-    """Severity of every document, learnt from the labels outside the held-out quarter."""
+    """Severity of every document, learnt from the labels table."""
     docs = text_table(spark, location, "documents").select("doc_id", "text")
-    labels = text_table(spark, location, "labels").filter(~held_out_fold())
+    labels = text_table(spark, location, "labels")
     model = learn_severity(docs, labels.filter("toxic = 1"), labels.filter("toxic = 0"))
-    return score_severity(docs, model).withColumn("held_out", held_out_fold())
+    return score_severity(docs, model)
