@@ -30,6 +30,7 @@ from stockroom.llm.words import words_of
 BANDS, BAND_ROWS = 32, 4
 VALUES = BANDS * BAND_ROWS
 STEP = 16  # values compared at a time
+SALTS = 32  # tasks that share a frequent key
 _random = np.random.default_rng(20240607)
 SHIFTS = _random.integers(0, 2**32, VALUES, dtype=np.uint32)
 FACTORS = _random.integers(0, 2**31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -229,7 +230,10 @@ def exact_links(members: DataFrame, docs: DataFrame, size: int, threshold: float
     found = found.mapInArrow(with_grams, schema).dropDuplicates(["cluster", "text_set"])
     found = stored(found, "clustered-texts")
     blocks = found.groupBy("cluster").agg(F.ceil(F.sum("size") / block).alias("n_blocks"))
-    found = found.join(blocks, "cluster").withColumn("meet", F.explode(blocks_to_meet(F.col("n_blocks"))))
+    # A large cluster's texts meet its number of blocks in several tasks.
+    blocks = blocks.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    found = found.withColumn("salt", F.pmod("text_set", F.lit(SALTS)).cast("int"))
+    found = found.join(blocks, ["cluster", "salt"]).withColumn("meet", F.explode(blocks_to_meet(F.col("n_blocks"))))
     member = F.struct("text_set", "copies", "size", "grams", "meet.own")
     tasks = found.groupBy("cluster", "meet.i", "meet.j").agg(F.collect_list(member).alias("members"))
     tasks = tasks.filter(F.size("members") > 1).select("i", "j", "members")

@@ -30,6 +30,7 @@ from stockroom.llm.tokenizing import (
     WordCache,
     broadcast_tokenizer,
     drops_white_space,
+    ignores_case,
     load_tokenizer,
 )
 
@@ -104,7 +105,7 @@ def pack_documents(
         encode = lambda texts: [
             as_bytes(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ]
-        words = WordCache(encode)
+        words = WordCache(encode, ignores_case(tokenizer))
         by_word = drops_white_space(tokenizer)
         end = np.array([end_id], dtype="<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 33

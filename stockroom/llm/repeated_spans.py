@@ -26,13 +26,14 @@ from stockroom.llm.tables import stored, text_table
 BREAK = re.compile(r"(?<=[.!?])(?=\s)|(?<=\n)")
 
 
-def split_sentences(text: str) -> tuple[list[str], np.ndarray]:
-    """Sentences of ``text``, which joined give it again, and their numbers of words."""
+def split_sentences(text: str) -> tuple[list[str], list[list[str]], np.ndarray]:
+    """Sentences of ``text``, which joined give it again, their words and the numbers of these."""
     parts = [p for p in BREAK.split(text) if p]
-    return parts, np.array([len(p.split()) for p in parts], dtype=np.int64)
+    words = [p.split() for p in parts]
+    return parts, words, np.fromiter(map(len, words), np.int64, len(words))
 
 
-def hash_runs(parts: list[str], sizes: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+def hash_runs(words: list[list[str]], sizes: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each run of ``run`` sentences, and the places of its sentences.
 
     Case and white space make no difference; blank parts are no sentences.
@@ -43,7 +44,7 @@ def hash_runs(parts: list[str], sizes: np.ndarray, run: int) -> tuple[np.ndarray
     count = len(places) - run + 1
     if count < 1:
         return np.zeros(0, dtype=np.int64), np.zeros((0, run), dtype=np.int64)
-    own = [xxhash.xxh3_64_intdigest(" ".join(parts[i].lower().split())) for i in places.tolist()]
+    own = [xxhash.xxh3_64_intdigest(" ".join(w).lower()) for w in words if w]
     own = np.array(own, dtype=np.uint64)
     hashes = np.zeros(count, dtype=np.uint64)
     for i in range(run):
@@ -54,14 +55,15 @@ def hash_runs(parts: list[str], sizes: np.ndarray, run: int) -> tuple[np.ndarray
 
 def without_covered(text: str, elsewhere: set[int], run: int, min_words: int) -> tuple[str, int]:
     """``text`` without covered passages, and the number of sentences removed."""
-    parts, sizes = split_sentences(text)
-    hashes, places = hash_runs(parts, sizes, run)
+    parts, words, sizes = split_sentences(text)
+    hashes, places = hash_runs(words, sizes, run)
     covered = np.zeros(len(parts), dtype=bool)
-    seen: set[int] = set()
-    for own, at in zip(hashes.tolist(), places, strict=True):
-        if own in elsewhere or own in seen:
-            covered[at] = True
-        seen.add(own)
+    first = np.unique(hashes, return_index=True)[1]
+    again = np.ones(len(hashes), dtype=bool)
+    again[first] = False
+    if elsewhere:
+        again |= np.isin(hashes, np.fromiter(elsewhere, np.int64, len(elsewhere)))
+    covered[places[again]] = True
     if not covered.any():
         return text, 0
     covered |= sizes == 0  # blank parts go with what stands around them
@@ -94,7 +96,7 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, min_words: int = 25) ->
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
-                np.unique(hash_runs(*split_sentences(text or ""), run)[0]) for text in batch.column(2).to_pylist()
+                np.unique(hash_runs(*split_sentences(text or "")[1:], run)[0]) for text in batch.column(2).to_pylist()
             ]
             counts = np.array([len(x) for x in found], dtype=np.int64)
             if counts.sum():

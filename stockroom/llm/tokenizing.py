@@ -6,6 +6,7 @@ as a broadcast string of a few MB, so executors need no copy of the file.
 
 from __future__ import annotations
 
+import os
 import re
 
 from pyspark import Broadcast
@@ -24,7 +25,11 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 def load_tokenizer(content: str):
-    """Tokenizer of a JSON string; a Python worker parses it only once."""
+    """Tokenizer of a JSON string; a Python worker parses it only once.
+
+    It runs in one thread, as Spark gives every core a task of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     import tokenizers
 
     if content not in _loaded:
@@ -39,22 +44,47 @@ def drops_white_space(tokenizer) -> bool:
     return all(ids(f"a{gap}b") == ids("a") + ids("b") for gap in (" ", "\n", " \n  "))
 
 
+def ignores_case(tokenizer) -> bool:
+    """Whether capital letters get the ids of small ones."""
+    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    return ids("ABCDEFGHIJKLM NOPQRSTUVWXYZ") == ids("abcdefghijklm nopqrstuvwxyz")
+
+
+#: Marks that no tokenizer here joins with a letter or digit in front of them.
+MARKS = ".,!?*$%#&;:"
+
+
 class WordCache(dict):
     """What ``encode`` makes of each word, worked out once per distinct word.
 
-    Natural text repeats its words, so most are looked up instead of encoded.
-    The cache is emptied when it holds ``limit`` words, which bounds memory.
+    Natural text repeats its words, so most are looked up instead of encoded. A
+    word with marks at its end is put together from the word and the marks, and
+    with ``any_case`` an ASCII word from its small letters, so that only new
+    stems are encoded. The cache is emptied when it holds ``limit`` words, which
+    bounds memory.
     """
 
-    def __init__(self, encode, limit: int = 600_000):
+    def __init__(self, encode, any_case: bool = False, limit: int = 1_000_000):
         super().__init__()
-        self.encode, self.limit = encode, limit
+        self.encode, self.any_case, self.limit = encode, any_case, limit
+
+    def parts(self, word: str) -> tuple[str, str]:
+        """A word's stem and the marks at its end."""
+        stem = word.rstrip(MARKS)
+        if not stem or not (stem[-1].isascii() and stem[-1].isalnum()):
+            stem = word
+        marks = word[len(stem) :]
+        return (stem.lower() if self.any_case and stem.isascii() else stem), marks
 
     def learn(self, words: list[str]) -> None:
         """Make sure that every one of these words can be looked up."""
-        new = list(set(words).difference(self))
-        if len(self) + len(new) > self.limit:
+        new = [word for word in set(words) if word not in self]
+        if len(self) + 3 * len(new) > self.limit:
             self.clear()
             new = list(set(words))
-        if new:
-            self.update(zip(new, self.encode(new), strict=True))
+        split = [self.parts(word) for word in new]
+        unknown = [part for part in {part for pair in split for part in pair} if part not in self]
+        if unknown:
+            self.update(zip(unknown, self.encode(unknown), strict=True))
+        for word, (stem, marks) in zip(new, split, strict=True):
+            self[word] = self[stem] + self[marks]
