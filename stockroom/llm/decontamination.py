@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stockroom.llm.phrase_index import PhraseIndex
 from stockroom.llm.tables import text_table
-from stockroom.llm.words import WORD, words_of
+from stockroom.llm.words import WORD, one_by_one, words_of
 
 @dataclass
 class Windows:
@@ -154,7 +154,7 @@ def passage_finder(windows, shard_words: int):
                     before["spans"] = [{"start": a, "end": b} for a, b in merge(earlier + spans)]
                     before["items"] = sorted(items.union(before["items"]))
 
-            for doc, text in enumerate(batch.column(1).to_pylist()):
+            for doc, text in enumerate(one_by_one(batch.column(1))):
                 words = words_of(text)
                 found[doc]["n_words"] = len(words)
                 if not least or not words:
@@ -201,7 +201,7 @@ def remove_passages(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, found = batch.column(1).to_pylist(), batch.column(2).to_pylist()
+            texts, found = one_by_one(batch.column(1)), one_by_one(batch.column(2))
             new = [cut_words(t, f["spans"]) for t, f in zip(texts, found, strict=True)]
             yield pa.record_batch([batch.column(0), pa.array(new, pa.binary()), batch.column(2)], schema=batch.schema)
 

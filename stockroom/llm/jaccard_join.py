@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stockroom.llm.components import connected_components
 from stockroom.llm.tables import stored, text_table
-from stockroom.llm.words import words_of
+from stockroom.llm.words import one_by_one, words_of
 
 BANDS, BAND_ROWS = 32, 4
 VALUES = BANDS * BAND_ROWS
@@ -124,7 +124,7 @@ def sketch_texts(docs: DataFrame, size: int) -> DataFrame:
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets, bands, signatures = [], [], []
-            for text in batch.column(2).to_pylist():
+            for text in one_by_one(batch.column(2)):
                 grams = shingles(text, size)
                 values = min_hashes(grams)
                 order = np.arange(1, len(grams) + 1, dtype=np.uint64)
@@ -204,7 +204,7 @@ def exact_links(members: DataFrame, docs: DataFrame, size: int, threshold: float
 
     def with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [shingles(t, size) for t in batch.column(3).to_pylist()]
+            grams = [shingles(t, size) for t in one_by_one(batch.column(3))]
             counts = pa.array([len(g) for g in grams], pa.int64())
             data = pa.array([g.tobytes() for g in grams], pa.binary())
             names = ["cluster", "text_set", "copies", "size", "grams"]
@@ -212,7 +212,7 @@ def exact_links(members: DataFrame, docs: DataFrame, size: int, threshold: float
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, j, members in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for i, j, members in zip(*map(one_by_one, batch.columns), strict=True):
                 sets, copies, sizes, own = (
                     np.array([m[k] for m in members], dtype=np.int64) for k in ("text_set", "copies", "size", "own")
                 )

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from stockroom.llm.arrays import packed, packed_sorted, unpacked, unpacked_sorted
 from stockroom.llm.tables import stored, text_table
+from stockroom.llm.words import one_by_one
 
 #: Stand for the end of a text and for the place before its first word; no word has blanks.
 END, BEFORE = b" ", b"  "
@@ -98,7 +99,7 @@ def gather_chunks(docs: DataFrame, chunk_tokens: int) -> DataFrame:
         vocabulary, end, _, ids, train, lengths, places = start()
         size = 0
         for batch in batches:
-            for doc, learn, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for doc, learn, text in zip(*map(one_by_one, batch.columns), strict=True):
                 words = (text or b"").lower().split()
                 words = np.fromiter(map(vocabulary.__getitem__, words), np.int32, len(words))
                 places += [words, np.array([end], dtype=np.int32)]
@@ -156,7 +157,7 @@ def count_ngrams(chunks: DataFrame, parts: int) -> DataFrame:
     """
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
+        for row in (r.as_py() for batch in batches for r in batch.to_struct_array()):
             own = Chunk(row)
             words = np.bincount(own.tokens[own.learnt], minlength=len(own.keys))
             pairs = np.bincount(own.pair_of[own.learnt], minlength=len(own.pair_keys))

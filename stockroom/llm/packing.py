@@ -33,6 +33,7 @@ from stockroom.llm.tokenizing import (
     ignores_case,
     load_tokenizer,
 )
+from stockroom.llm.words import one_by_one
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
@@ -131,7 +132,7 @@ def pack_documents(
             )
 
         for batch in batches:
-            for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for doc, text in zip(*map(one_by_one, batch.columns), strict=True):
                 if by_word:
                     parts = (text or "").replace("\n", " ").split(" ")
                     words.learn(parts)

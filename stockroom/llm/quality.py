@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from stockroom.llm.sampling import sample_texts
 from stockroom.llm.tables import text_table
+from stockroom.llm.words import one_by_one
 
 #: Kinds of characters; those that are in none of these sets are the last kind.
 KINDS = [
@@ -128,7 +129,7 @@ def learn_quality(
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [form_features(t).tobytes() for t in batch.column(1).to_pylist()]
+            rows = [form_features(t).tobytes() for t in one_by_one(batch.column(1))]
             yield pa.record_batch([batch.column(0), pa.array(rows, pa.binary())], ["group", "features"])
 
     texts = sample_texts(docs, [positives, unlabelled], sample_size)
@@ -149,7 +150,7 @@ def score_quality(docs: DataFrame, model: PositiveUnlabelledModel) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = [form_features(t or b"") for t in batch.column(1).to_pylist()]
+            features = [form_features(t or b"") for t in one_by_one(batch.column(1))]
             if features:
                 scores = pa.array(model.score(np.stack(features)), pa.float64())
                 yield pa.record_batch([batch.column(0), batch.column(1), scores], ["row", "text", "score"])

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.tables import stored, text_table
+from stockroom.llm.words import one_by_one
 
 #: Between sentences: behind an end mark with white space after it, and behind a line.
 BREAK = re.compile(r"(?<=[.!?])(?=\s)|(?<=\n)")
@@ -96,7 +97,7 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, min_words: int = 25) ->
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
-                np.unique(hash_runs(*split_sentences(text or "")[1:], run)[0]) for text in batch.column(2).to_pylist()
+                np.unique(hash_runs(*split_sentences(text or "")[1:], run)[0]) for text in one_by_one(batch.column(2))
             ]
             counts = np.array([len(x) for x in found], dtype=np.int64)
             if counts.sum():
@@ -114,7 +115,7 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, min_words: int = 25) ->
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
-            for text, runs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            for text, runs in zip(one_by_one(batch.column(1)), one_by_one(batch.column(2)), strict=True):
                 left, n = without_covered(text, set(runs or ()), run, min_words) if text else (text, 0)
                 texts.append(left)
                 removed.append(n)

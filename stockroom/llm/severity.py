@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stockroom.llm.sampling import sample_texts
 from stockroom.llm.tables import text_table
-from stockroom.llm.words import words_of
+from stockroom.llm.words import one_by_one, words_of
 
 #: Lengths in bytes of the word beginnings that are features too.
 BEGINNINGS = (4, 5)
@@ -98,7 +98,7 @@ def telling_terms(texts: DataFrame, limit: int) -> list[tuple[bytes, float]]:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in batches:
-            for group, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for group, text in zip(batch.column(0).to_pylist(), one_by_one(batch.column(1)), strict=True):
                 counts[group].update(term_counts(text).keys())
         for group, own in enumerate(counts):
             columns = [pa.array(list(own), pa.binary()), pa.array([group] * len(own), pa.int32())]
@@ -137,7 +137,7 @@ def learn_severity(
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [model.features(t).astype(np.float32).tobytes() for t in batch.column(1).to_pylist()]
+            rows = [model.features(t).astype(np.float32).tobytes() for t in one_by_one(batch.column(1))]
             yield pa.record_batch([batch.column(0), pa.array(rows, pa.binary())], ["group", "features"])
 
     rows = texts.select("group", "text").mapInArrow(described, "group int, features binary").toArrow()
@@ -163,7 +163,7 @@ def score_severity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [shared.value.features(t) for t in batch.column(1).to_pylist()]
+            rows = [shared.value.features(t) for t in one_by_one(batch.column(1))]
             if rows:
                 above = shared.value.at_least(np.stack(rows))
                 grades = (above >= 0.5).sum(axis=1)

@@ -30,6 +30,7 @@ from stockroom.llm.tokenizing import (
     broadcast_tokenizer,
     load_tokenizer,
 )
+from stockroom.llm.words import one_by_one
 
 
 def splice_point(text: str, left: np.ndarray, right: np.ndarray, low: int, high: int) -> int | None:
@@ -94,7 +95,7 @@ def count_tokens(
         words = WordCache(encode)
         for batch in batches:
             sizes, counts = [], []
-            for text in batch.column(1).to_pylist():
+            for text in one_by_one(batch.column(1)):
                 text = text or ""
                 sizes.append(len(text.encode()))
                 if len(text) > chunk_chars:

@@ -64,7 +64,7 @@ class WordCache(dict):
     bounds memory.
     """
 
-    def __init__(self, encode, any_case: bool = False, limit: int = 1_000_000):
+    def __init__(self, encode, any_case: bool = False, limit: int = 600_000):
         super().__init__()
         self.encode, self.any_case, self.limit = encode, any_case, limit
 
