@@ -60,8 +60,16 @@ def money(c: Column) -> Column:
 
 
 def value_of(qty: str | Column, price: str | Column) -> Column:
-    """Exact product of a quantity and a unit price (NULL if either is NULL)."""
-    return exact(qty) * exact(price)
+    """Exact product of a quantity and a unit price (NULL if either is NULL).
+
+    With 18 digits a side, the product keeps all 8 decimals.
+    """
+    return exact(qty).cast("decimal(18,4)") * exact(price).cast("decimal(18,4)")
+
+
+def exact_sum(c: str | Column) -> Column:
+    """Sum of quantities without rounding errors, as a double."""
+    return to_double(F.sum(exact(c)))
 
 
 def days_between(end: str | Column, start: str | Column) -> Column:

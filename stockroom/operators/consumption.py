@@ -19,8 +19,10 @@ from stockroom.functions.rules import (
     check_non_negative_int,
     date_lit,
     exact,
+    exact_sum,
     money,
     to_double,
+    value_of,
 )
 
 
@@ -31,7 +33,7 @@ def recent_use(log: DataFrame, as_of: dt.date | str, days: int) -> DataFrame:
     return (
         log.where(F.col("log_date").between(F.date_sub(day, days - 1), day))
         .groupBy("material_id")
-        .agg(F.sum("qty_consumed").alias("qty"))
+        .agg(exact_sum("qty_consumed").alias("qty"))
     )
 
 
@@ -54,7 +56,7 @@ def top_consumed_materials(
     per_material = (
         log.where(F.col("log_date") >= since)
         .groupBy("material_id")
-        .agg(F.sum("qty_consumed").alias("_qty"))
+        .agg(exact_sum("qty_consumed").alias("_qty"))
     )
     keys = ["name", "category", "unit", "current_stock", "unit_cost", "supplier_name", "supplier_city"]
     directory = suppliers.select(
@@ -82,7 +84,7 @@ def top_consumed_materials(
             "current_stock",
             "supplier_name",
             "supplier_city",
-            money(F.col("_total") * exact("unit_cost")).alias("consumption_value_inr"),
+            money(value_of("_total", "unit_cost")).alias("consumption_value_inr"),
         )
     )
 
@@ -102,7 +104,7 @@ def top_consumed_per_warehouse(
     per_material = (
         log.where(F.col("log_date") >= since)
         .groupBy("material_id")
-        .agg(F.sum("qty_consumed").alias("total_consumed"))
+        .agg(exact_sum("qty_consumed").alias("total_consumed"))
         .where(F.col("total_consumed").isNotNull())
     )
     ranked = per_material.join(
@@ -137,18 +139,15 @@ def daily_consumption_by_material(log: DataFrame) -> DataFrame:
     )
 
 
-def write_by_day(df: DataFrame, path: str, partitions: int | None = None) -> None:
+def write_by_day(df: DataFrame, path: str) -> None:
     """Write a table with a ``log_date`` column partitioned by day.
 
-    Rows are first clustered by day into ``partitions`` tasks (default: the
-    session's shuffle partitions), so each day's folder is written by one task
-    and the folders are written in parallel. The count is explicit because
-    adaptive execution would otherwise merge the small per-day outputs into a
-    few tasks that then write every folder one after another.
+    Rows are clustered by day first, so that a folder gets few files. Adaptive
+    execution splits a large day between tasks and lets one task write several
+    small ones.
     """
-    count = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartition(count, "log_date")
+        df.hint("rebalance", F.col("log_date"))
         .write.mode("overwrite")
         .partitionBy("log_date")
         .parquet(path)
@@ -208,17 +207,21 @@ def consumption_cube(log: DataFrame, materials: DataFrame) -> DataFrame:
     per_material = log.groupBy("material_id", "department").agg(
         F.sum("qty_consumed").alias("_qty"), F.count(F.lit(1)).alias("_n")
     )
-    return (
-        per_material.join(
-            materials.select("material_id", "warehouse", "category"), "material_id", "inner"
-        )
-        .cube("warehouse", "category", "department")
-        .agg(
-            F.grouping_id().cast("int").alias("grouping_id"),
-            F.sum("_qty").alias("total_qty"),
-            F.sum("_n").alias("entry_count"),
-        )
+    known = per_material.join(
+        materials.select("material_id", "warehouse", "category"), "material_id", "inner"
+    )
+    groups = known.cube("warehouse", "category", "department").agg(
+        F.grouping_id().cast("int").alias("grouping_id"),
+        F.sum("_qty").alias("total_qty"),
+        F.sum("_n").alias("entry_count"),
+    )
+    # A cube of no rows has no grand total; an aggregate without groups always has.
+    total = known.agg(
+        F.lit(7).alias("grouping_id"),
+        F.sum("_qty").alias("total_qty"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("entry_count"),
     )
+    return groups.where(F.col("grouping_id") < 7).unionByName(total, allowMissingColumns=True)
 
 
 def consumption_by_warehouse_month(log: DataFrame, materials: DataFrame) -> DataFrame:
@@ -239,7 +242,7 @@ def consumption_by_warehouse_month(log: DataFrame, materials: DataFrame) -> Data
         .groupBy("warehouse", "category", "month_start")
         .agg(
             F.sum("_qty").alias("total_qty"),
-            money(F.sum(exact("_qty") * exact("unit_cost"))).alias("consumption_value_inr"),
+            money(F.sum(value_of("_qty", "unit_cost"))).alias("consumption_value_inr"),
             F.sum("_n").alias("entry_count"),
             F.count(F.lit(1)).alias("material_count"),
         )
@@ -251,7 +254,7 @@ def consumption_anomaly_days(log: DataFrame) -> DataFrame:
     population standard deviations (materials with zero spread excluded)."""
     daily = (
         log.groupBy("material_id", "log_date")
-        .agg(F.sum("qty_consumed").alias("total_qty"))
+        .agg(exact_sum("qty_consumed").alias("total_qty"))
         .where(F.col("total_qty").isNotNull())
     )
     per_material = Window.partitionBy("material_id")

@@ -239,9 +239,6 @@ def dead_stock_materials(materials: DataFrame, log: DataFrame, as_of: dt.date |
 
 # Cumulative-share limits of the A and B classes; the rest is C.
 ABC_LIMITS = (0.80, 0.95)
-# Values are summed as whole millionths of a rupee, which is exact for the
-# four-decimal inputs and holds per-material yearly values below 9.2e12.
-_UNITS_PER_RUPEE = 10**6
 
 
 def abc_classification(materials: DataFrame, log: DataFrame, as_of: dt.date | str) -> DataFrame:
@@ -258,12 +255,13 @@ def abc_classification(materials: DataFrame, log: DataFrame, as_of: dt.date | st
     partition) are added afterwards.
     """
     scratch_root(materials.sparkSession)
+    # Whole units of the products' eighth decimal: exact, with 38 digits for the sums.
     values = (
         materials.select("material_id", "unit_cost")
         .join(recent_use(log, as_of, 365), "material_id", "inner")
-        .select("material_id", (exact("qty") * exact("unit_cost")).alias("_value"))
+        .select("material_id", value_of("qty", "unit_cost").alias("_value"))
         .where(F.col("_value") > 0)
-        .withColumn("_units", (F.col("_value") * _UNITS_PER_RUPEE).cast("long"))
+        .withColumn("_units", (F.col("_value") * 10**8).cast("decimal(38,0)"))
     )
     ranked = (
         values.orderBy(F.col("_value").desc(), F.col("material_id").asc())
@@ -271,42 +269,26 @@ def abc_classification(materials: DataFrame, log: DataFrame, as_of: dt.date | st
         .withColumn("_part", F.spark_partition_id())
     )
     part_totals = ranked.groupBy("_part").agg(F.sum("_units").alias("_part_units"))
+    earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.select(
         "_part",
-        F.coalesce(
-            F.sum("_part_units").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
+        F.coalesce(F.sum("_part_units").over(earlier_parts), F.lit(0)).alias("_offset"),
         F.sum("_part_units").over(Window.partitionBy(F.lit(1))).alias("_total"),
     )
-    def running_sum_in_partition(batches):
-        # Defined here so executors receive it by value. A partition arrives
-        # as several Arrow batches; the sum carries across them.
-        carry = 0
-        for pdf in batches:
-            cum = pdf["_units"].cumsum() + carry
-            if len(cum):
-                carry = int(cum.iloc[-1])
-            yield pdf.assign(_cum_in_part=cum)
-
-    running = ranked.select("material_id", "_units", "_part").mapInPandas(
-        running_sum_in_partition,
-        "material_id string, _units long, _part int, _cum_in_part long",
-    )
-    cum = F.col("_offset") + F.col("_cum_in_part")
-    before = (cum - F.col("_units")).cast("decimal(38,0)")
-    total = F.col("_total").cast("decimal(38,0)")
+    in_part = Window.partitionBy("_part").orderBy(F.col("_value").desc(), F.col("material_id").asc())
+    running = ranked.withColumn(
+        "_before", F.sum("_units").over(in_part.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_units")
+    ).join(F.broadcast(offsets), "_part", "inner")
+    before = F.col("_offset") + F.col("_before")
     abc = (
-        F.when(before * 100 < total * int(ABC_LIMITS[0] * 100), "A")
-        .when(before * 100 < total * int(ABC_LIMITS[1] * 100), "B")
+        F.when(before * 100 < F.col("_total") * int(ABC_LIMITS[0] * 100), "A")
+        .when(before * 100 < F.col("_total") * int(ABC_LIMITS[1] * 100), "B")
         .otherwise("C")
     )
-    return running.join(F.broadcast(offsets), "_part", "inner").select(
+    return running.select(
         "material_id",
-        money(F.col("_units").cast("decimal(38,6)") / _UNITS_PER_RUPEE).alias("consumption_value_inr"),
-        (cum / F.col("_total")).alias("cumulative_share"),
+        money(F.col("_value")).alias("consumption_value_inr"),
+        ((before + F.col("_units")).cast("double") / F.col("_total").cast("double")).alias("cumulative_share"),
         abc.alias("abc_class"),
     )
 

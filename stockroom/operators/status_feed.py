@@ -124,7 +124,7 @@ def merge_po_status(pos: DataFrame, updates: DataFrame) -> tuple[DataFrame, Data
 
     Returns ``(merged, quarantined)``: every PO row with its status replaced by
     that of its last event and quantity received and delivery day by the last
-    reported values (else its own); and the feed rows naming unknown POs.
+    reported values (else its own); and the events naming unknown POs, copies once.
     Reordering or repeating feed rows gives the same result, and merging the
     same feed twice equals merging it once.
     """
@@ -144,5 +144,5 @@ def merge_po_status(pos: DataFrame, updates: DataFrame) -> tuple[DataFrame, Data
         F.coalesce("_qty_received", "qty_received").alias("qty_received"),
         F.coalesce("_status", "status").alias("status"),
     )
-    quarantined = updates.join(pos.select("po_id"), "po_id", "left_anti")
+    quarantined = updates.join(pos.select("po_id"), "po_id", "left_anti").dropDuplicates(["update_id"])
     return merged, quarantined

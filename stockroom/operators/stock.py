@@ -217,13 +217,14 @@ def warehouse_category_rollup(materials: DataFrame) -> DataFrame:
     level = (
         F.when(F.grouping_id() == 0, 0).when(F.grouping_id() == 1, 1).otherwise(2).cast("int")
     )
+    count = F.count(F.lit(1)).alias("material_count")
+    value = money(F.sum(value_of("current_stock", "unit_cost"))).alias("stock_value_inr")
+    groups = materials.rollup("warehouse", "category").agg(level.alias("grouping_level"), count, value)
+    # A rollup of no rows has no grand total; an aggregate without groups always has.
+    total = materials.agg(F.lit(2).alias("grouping_level"), count, value)
     return (
-        materials.rollup("warehouse", "category")
-        .agg(
-            level.alias("grouping_level"),
-            F.count(F.lit(1)).alias("material_count"),
-            money(F.sum(value_of("current_stock", "unit_cost"))).alias("stock_value_inr"),
-        )
+        groups.where(F.col("grouping_level") < 2)
+        .unionByName(total, allowMissingColumns=True)
         .select("warehouse", "category", "grouping_level", "material_count", "stock_value_inr")
     )
 

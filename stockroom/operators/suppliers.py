@@ -167,7 +167,7 @@ def supplier_concentration(suppliers: DataFrame, materials: DataFrame) -> DataFr
     )
     total = per_supplier.agg(F.sum("_value")).scalar()
     names = suppliers.select("supplier_id", F.col("name").alias("supplier_name"))
-    share = F.when(total != 0, (F.col("_value") / total).cast("double"))
+    share = F.when(total != 0, F.col("_value").cast("double") / total.cast("double"))
     return (
         per_supplier.join(names, "supplier_id", "left")
         .orderBy(F.col("_value").desc_nulls_last(), F.col("supplier_id").asc_nulls_first())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockroom.operators import consumption, estimates
@@ -106,13 +107,19 @@ def consumption_ingest_validation(
 
 def read_clean_consumption(spark: SparkSession, target: str) -> DataFrame:
     """The clean consumption table written by ``consumption_ingest_validation``."""
-    return spark.read.schema(CONSUMPTION_LOG).parquet(f"{target.rstrip('/')}/outcome=clean")
+    return _validated(spark, target, "clean").drop("reason")
 
 
 def read_quarantined_consumption(spark: SparkSession, target: str) -> DataFrame:
     """The quarantined rows, with their reason, written by ``consumption_ingest_validation``."""
-    schema = T.StructType(CONSUMPTION_LOG.fields + [T.StructField("reason", T.StringType())])
-    return spark.read.schema(schema).parquet(f"{target.rstrip('/')}/outcome=quarantine")
+    return _validated(spark, target, "quarantine")
+
+
+def _validated(spark: SparkSession, target: str, outcome: str) -> DataFrame:
+    # The folder of an outcome is missing when no row had it.
+    more = [T.StructField(c, T.StringType()) for c in ("reason", "outcome")]
+    rows = spark.read.schema(T.StructType(CONSUMPTION_LOG.fields + more)).parquet(target)
+    return rows.where(F.col("outcome") == outcome).drop("outcome")
 
 
 def approx_distinct_materials_by_department(spark: SparkSession, location: str) -> DataFrame:

@@ -51,13 +51,16 @@ def build_session(
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Uses the folder the cluster names in ``spark.checkpoint.dir``. Only when
-    the session names none (a local run) does it create one and register it,
-    so that every later checkpoint of the session lands in the same place.
+    Uses the folder the cluster names in ``spark.checkpoint.dir``. A local
+    session may name none: then it creates one and registers it, so that every
+    later checkpoint of the session lands in the same place. On a cluster a
+    missing setting is an error, as executors share no temporary folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="stockroom-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

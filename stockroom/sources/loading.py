@@ -46,50 +46,43 @@ def _d(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
 
-# The demonstration data set: ten materials, six suppliers, six purchase
-# orders and ten consumption entries of a small plant, in table column order.
+# The demonstration data set, invented for a small furniture workshop, in table
+# column order. It has what reports stumble over: two materials used equally, a
+# return to store, missing values, an order received beyond its quantity, and a
+# category written in two ways.
 DEMO_MATERIALS = [
-    ("RM001", "Steel Sheets", "Metals", "kg", 1200.0, 500.0, 3000.0, 85.50, "SUP001", "Warehouse A"),
-    ("RM002", "Aluminium Rods", "Metals", "kg", 340.0, 400.0, 2000.0, 120.00, "SUP002", "Warehouse A"),
-    ("RM003", "Copper Wire", "Metals", "kg", 890.0, 300.0, 1500.0, 450.00, "SUP002", "Warehouse B"),
-    ("RM004", "PVC Granules", "Polymers", "kg", 150.0, 500.0, 2500.0, 35.00, "SUP003", "Warehouse B"),
-    ("RM005", "Rubber Compound", "Polymers", "kg", 60.0, 200.0, 1000.0, 78.00, "SUP003", "Warehouse C"),
-    ("RM006", "Hydraulic Oil", "Fluids", "litre", 2200.0, 1000.0, 5000.0, 42.00, "SUP004", "Warehouse C"),
-    ("RM007", "Welding Electrodes", "Consumables", "box", 45.0, 100.0, 500.0, 320.00, "SUP005", "Warehouse A"),
-    ("RM008", "Epoxy Resin", "Chemicals", "kg", 30.0, 150.0, 600.0, 890.00, "SUP005", "Warehouse B"),
-    ("RM009", "Carbon Fibre", "Composites", "kg", 500.0, 200.0, 1200.0, 2100.00, "SUP006", "Warehouse A"),
-    ("RM010", "Titanium Bolts", "Fasteners", "pcs", 12000.0, 5000.0, 50000.0, 8.50, "SUP006", "Warehouse C"),
+    ("OAK", "Oak boards", "Timber", "m", 80.0, 100.0, 400.0, 12.50, "SAW", "North"),
+    ("ASH", "Ash boards", "timber", "m", 80.0, 100.0, 300.0, 10.00, "SAW", "North"),
+    ("GLUE", "Wood glue", "Adhesives", "litre", 20.0, 50.0, 200.0, 4.20, "LAC", "South"),
+    ("SCREW", "Screws 4x40", "Fittings", "box", 500.0, 200.0, 1000.0, 3.00, "FIX", "South"),
+    ("FELT", "Felt pads", "Fittings", "pcs", None, 100.0, 500.0, 0.10, "FIX", "South"),
+    ("OIL", "Hard wax oil", "Finishes", "litre", 5.0, 20.0, 60.0, 18.00, "LAC", "North"),
 ]
 
 DEMO_SUPPLIERS = [
-    ("SUP001", "Tata Steel Ltd", "Mumbai", 4.8, 7, True),
-    ("SUP002", "Hindalco Industries", "Pune", 4.5, 10, True),
-    ("SUP003", "Reliance Polymers", "Surat", 4.2, 14, True),
-    ("SUP004", "Castrol India", "Bengaluru", 4.7, 5, True),
-    ("SUP005", "Lincoln Electric India", "Chennai", 3.9, 21, True),
-    ("SUP006", "Toray Composites India", "Hyderabad", 4.6, 30, False),
+    ("SAW", "Valley Sawmill", "Lund", 4.6, 9, True),
+    ("LAC", "Lacquer and Glue Works", "Aarhus", 3.8, 14, True),
+    ("FIX", "Fastener Depot", "Lund", 4.1, 5, False),
+    ("NEW", "Newcomer Trading", "Oslo", None, None, None),
 ]
 
 DEMO_PURCHASE_ORDERS = [
-    ("PO-2026-001", "RM002", "SUP002", _d("2026-03-15"), _d("2026-03-25"), _d("2026-03-28"), 500.0, 500.0, "Delivered"),
-    ("PO-2026-002", "RM004", "SUP003", _d("2026-03-20"), _d("2026-04-03"), None, 800.0, 0.0, "Pending"),
-    ("PO-2026-003", "RM005", "SUP003", _d("2026-03-22"), _d("2026-04-05"), None, 400.0, 0.0, "In Transit"),
-    ("PO-2026-004", "RM007", "SUP005", _d("2026-03-10"), _d("2026-03-31"), _d("2026-04-10"), 200.0, 200.0, "Delayed"),
-    ("PO-2026-005", "RM008", "SUP005", _d("2026-03-28"), _d("2026-04-18"), None, 100.0, 0.0, "Pending"),
-    ("PO-2026-006", "RM001", "SUP001", _d("2026-04-01"), _d("2026-04-08"), None, 2000.0, 0.0, "Pending"),
+    ("P1", "OAK", "SAW", _d("2026-01-20"), _d("2026-02-03"), None, 120.0, 30.0, "In Transit"),
+    ("P2", "GLUE", "LAC", _d("2026-01-25"), _d("2026-02-15"), None, 40.0, None, "Pending"),
+    ("P3", "OIL", "LAC", _d("2026-01-10"), _d("2026-01-31"), None, 10.0, 12.0, "Delayed"),
+    ("P4", "SCREW", "FIX", _d("2026-01-05"), _d("2026-01-12"), _d("2026-01-11"), 300.0, 300.0, "Delivered"),
+    ("P5", "ASH", "SAW", _d("2026-02-01"), _d("2026-02-10"), None, 15.0, 0.0, "Delayed"),
 ]
 
 DEMO_CONSUMPTION = [
-    (_d("2026-03-25"), "RM001", "Production Line A", 120.0),
-    (_d("2026-03-26"), "RM001", "Production Line B", 95.0),
-    (_d("2026-03-27"), "RM001", "Production Line A", 110.0),
-    (_d("2026-03-28"), "RM003", "Production Line A", 45.0),
-    (_d("2026-03-29"), "RM003", "Production Line C", 60.0),
-    (_d("2026-03-30"), "RM006", "Maintenance", 180.0),
-    (_d("2026-03-31"), "RM006", "Production Line B", 220.0),
-    (_d("2026-04-01"), "RM002", "Production Line A", 80.0),
-    (_d("2026-04-01"), "RM007", "Welding Shop", 12.0),
-    (_d("2026-04-01"), "RM009", "Production Line C", 25.0),
+    (_d("2026-02-01"), "OAK", "Bench 1", 25.0),
+    (_d("2026-02-02"), "OAK", "Bench 2", 15.0),
+    (_d("2026-02-02"), "ASH", "Bench 1", 40.0),
+    (_d("2026-02-03"), "GLUE", "Bench 1", 6.5),
+    (_d("2026-02-04"), "GLUE", "Bench 1", -1.5),
+    (_d("2026-02-04"), "SCREW", "Packing", None),
+    (_d("2026-01-05"), "SCREW", "Packing", 30.0),
+    (_d("2026-02-05"), "OIL", "Finishing", 3.0),
 ]
 
 DEMO_ROWS = {

@@ -1,9 +1,4 @@
-"""Hand-worked results on the demonstration data set, at as_of 2026-04-05.
-
-Ten materials M1..M10 (RM001..RM010), six suppliers, six POs (one Delivered,
-three Pending, one In Transit, one Delayed and fully received) and ten
-consumption entries from 2026-03-25 to 2026-04-01.
-"""
+"""Results worked out by hand on the demonstration data set, as of 2026-02-10."""
 
 from __future__ import annotations
 
@@ -14,180 +9,119 @@ import pytest
 from stockroom.operators import consumption, procurement, reports, stock
 from stockroom.sources.loading import demo_tables
 
-AS_OF = dt.date(2026, 4, 5)
+AS_OF = dt.date(2026, 2, 10)
 
 
 @pytest.fixture(scope="module")
 def demo(spark):
-    return demo_tables(spark)
-
-
-def ids(rows, key="material_id"):
-    return [r[key] for r in rows]
-
-
-def test_open_po_quantity(demo):
-    rows = stock.open_po_quantity(demo["purchase_orders"]).collect()
-    assert {r.material_id: r.open_po_qty for r in rows} == {
-        "RM001": 2000.0,
-        "RM004": 800.0,
-        "RM005": 400.0,
-        "RM007": 0.0,
-        "RM008": 100.0,
+    tables = demo_tables(spark)
+    return tables["raw_materials"], tables["suppliers"], tables["purchase_orders"], tables["consumption_log"]
+
+
+def test_open_quantity_and_availability(demo):
+    materials, _, orders, _ = demo
+    rows = stock.open_po_quantity(orders).collect()
+    assert {r.material_id: r.open_po_qty for r in rows} == {"OAK": 90.0, "GLUE": 40.0, "OIL": -2.0, "ASH": 15.0}
+    rows = stock.material_availability(materials, orders).collect()
+    assert {r.material_id: r.total_available_qty for r in rows} == {
+        "OAK": 170.0,
+        "ASH": 95.0,
+        "GLUE": 60.0,
+        "SCREW": 500.0,
+        "FELT": None,
+        "OIL": 3.0,
     }
 
 
-def test_material_availability(demo):
-    rows = stock.material_availability(demo["raw_materials"], demo["purchase_orders"]).collect()
-    avail = {r.material_id: r.total_available_qty for r in rows}
-    assert len(rows) == 10
-    assert avail["RM001"] == 3200.0 and avail["RM004"] == 950.0
-    assert avail["RM005"] == 460.0 and avail["RM008"] == 130.0
-    assert avail["RM002"] == 340.0 and avail["RM010"] == 12000.0
+def test_low_stock_worst_first(demo):
+    materials, suppliers, orders, _ = demo
+    rows = stock.low_stock_materials(materials, suppliers, orders).collect()
+    assert [(r.material_id, r.supplier_name, r.avg_lead_days) for r in rows] == [
+        ("OIL", "Lacquer and Glue Works", 14),
+        ("ASH", "Valley Sawmill", 9),
+    ]
 
 
-def test_low_stock_materials_worst_first(demo):
-    rows = stock.low_stock_materials(
-        demo["raw_materials"], demo["suppliers"], demo["purchase_orders"]
-    ).collect()
-    assert ids(rows) == ["RM007", "RM002", "RM008"]
-    assert rows[0].supplier_name == "Lincoln Electric India" and rows[0].avg_lead_days == 21
+def test_inventory_summary(demo):
+    materials, _, orders, _ = demo
+    (row,) = stock.inventory_summary(materials, orders).collect()
+    assert row.total_materials == 6
+    assert row.total_inventory_value_inr == 1000 + 800 + 84 + 1500 + 90
+    assert row.total_current_stock_qty == 685.0
+    assert row.total_open_po_qty == 143.0
+    assert (row.critical_low_count, row.danger_count) == (2, 1)
+    assert (row.warehouse_count, row.category_count) == (2, 5)
 
 
-def test_inventory_summary(demo):
-    (row,) = stock.inventory_summary(demo["raw_materials"], demo["purchase_orders"]).collect()
-    assert row.asDict() == {
-        "total_materials": 10,
-        "total_inventory_value_inr": 1839330.0,
-        "total_current_stock_qty": 17415.0,
-        "total_open_po_qty": 3300.0,
-        "total_available_qty": 20715.0,
-        "critical_low_count": 3,
-        "danger_count": 1,
-        "warehouse_count": 3,
-        "category_count": 7,
-    }
+@pytest.mark.parametrize("category", ["timber", "TIMBER"])
+def test_category_in_any_case(demo, category):
+    materials, suppliers, orders, _ = demo
+    rows = stock.materials_by_category(materials, suppliers, orders, category).collect()
+    assert [(r.material_id, r.stock_value_inr) for r in rows] == [("OAK", 1000.0), ("ASH", 800.0)]
+    assert stock.materials_by_category(materials, suppliers, orders, "timb").count() == 0
 
 
-def test_materials_by_category_ignores_case(demo):
-    for category in ("metals", "METALS", "Metals"):
-        rows = stock.materials_by_category(
-            demo["raw_materials"], demo["suppliers"], demo["purchase_orders"], category
-        ).collect()
-        assert [(r.material_id, r.stock_value_inr) for r in rows] == [
-            ("RM001", 102600.0),
-            ("RM003", 400500.0),
-            ("RM002", 40800.0),
-        ]
-    assert stock.materials_by_category(
-        demo["raw_materials"], demo["suppliers"], demo["purchase_orders"], "metal"
-    ).count() == 0
-
-
-def test_pending_purchase_orders(demo):
-    rows = procurement.pending_purchase_orders(
-        demo["purchase_orders"], demo["raw_materials"], demo["suppliers"], AS_OF
-    ).collect()
-    assert [(r.po_id, r.days_until_delivery) for r in rows] == [
-        ("PO-2026-004", -5),
-        ("PO-2026-002", -2),
-        ("PO-2026-003", 0),
-        ("PO-2026-006", 3),
-        ("PO-2026-005", 13),
-    ]
+def test_pending_orders_earliest_first(demo):
+    materials, suppliers, orders, _ = demo
+    rows = procurement.pending_purchase_orders(orders, materials, suppliers, AS_OF).collect()
+    assert [(r.po_id, r.days_until_delivery) for r in rows] == [("P3", -10), ("P1", -7), ("P5", 0), ("P2", 5)]
 
 
 def test_supplier_locations(demo):
-    rows = procurement.supplier_locations(demo["suppliers"]).collect()
-    assert ids(rows, "supplier_id") == ["SUP004", "SUP005", "SUP006", "SUP001", "SUP002", "SUP003"]
+    rows = procurement.supplier_locations(demo[1]).collect()
+    assert [r.supplier_id for r in rows] == ["LAC", "FIX", "SAW", "NEW"]
 
 
-def test_top_consumed_materials(demo):
-    rows = consumption.top_consumed_materials(
-        demo["consumption_log"], demo["raw_materials"], demo["suppliers"], AS_OF, 5
-    ).collect()
+def test_top_consumed_breaks_ties_by_name(demo):
+    materials, suppliers, _, log = demo
+    rows = consumption.top_consumed_materials(log, materials, suppliers, AS_OF, 3).collect()
     assert [(r.name, r.total_consumed, r.consumption_value_inr) for r in rows] == [
-        ("Hydraulic Oil", 400.0, 16800.0),
-        ("Steel Sheets", 325.0, 27787.5),
-        ("Copper Wire", 105.0, 47250.0),
-        ("Aluminium Rods", 80.0, 9600.0),
-        ("Carbon Fibre", 25.0, 52500.0),
+        ("Ash boards", 40.0, 400.0),
+        ("Oak boards", 40.0, 500.0),
+        ("Wood glue", 5.0, 21.0),
     ]
+    later = consumption.top_consumed_materials(log, materials, suppliers, dt.date(2026, 3, 6), 9).collect()
+    assert [(r.name, r.total_consumed) for r in later] == [("Hard wax oil", 3.0), ("Wood glue", -1.5), ("Screws 4x40", None)]
 
 
-@pytest.mark.parametrize(
-    "as_of, expected_rows",
-    [(dt.date(2026, 4, 25), None), (dt.date(2026, 5, 1), 3), (dt.date(2026, 5, 2), 0)],
-)
-def test_top_consumed_window_moves_with_as_of(demo, as_of, expected_rows):
-    rows = consumption.top_consumed_materials(
-        demo["consumption_log"], demo["raw_materials"], demo["suppliers"], as_of, 10
-    ).collect()
-    if expected_rows is None:
-        assert {r.name: r.total_consumed for r in rows}["Steel Sheets"] == 205.0
-    else:
-        assert len(rows) == expected_rows
-
-
-def test_warehouse_stock_breakdown(demo):
-    rows = stock.warehouse_stock_breakdown(demo["raw_materials"]).collect()
+def test_warehouse_breakdown(demo):
+    rows = stock.warehouse_stock_breakdown(demo[0]).collect()
     assert [(r.warehouse, r.material_count, r.total_value_inr, r.low_stock_count) for r in rows] == [
-        ("Warehouse A", 4, 1207800.0, 2),
-        ("Warehouse B", 3, 432450.0, 2),
-        ("Warehouse C", 3, 199080.0, 1),
+        ("North", 3, 1890.0, 3),
+        ("South", 3, 1584.0, 1),
     ]
 
 
-def test_critical_stock_alerts_both_bases(demo):
-    on_hand = reports.critical_stock_alerts(demo["raw_materials"], demo["purchase_orders"]).collect()
-    available = reports.critical_stock_alerts(
-        demo["raw_materials"], demo["purchase_orders"], basis="available"
-    ).collect()
-    assert sorted(ids(on_hand)) == ["RM004", "RM005", "RM007", "RM008"]
-    assert ids(available) == ["RM007"]
+def test_critical_alerts_and_reorders(demo):
+    materials, suppliers, orders, _ = demo
+    on_hand = reports.critical_stock_alerts(materials, orders).collect()
+    available = reports.critical_stock_alerts(materials, orders, basis="available").collect()
+    assert sorted(r.material_id for r in on_hand) == ["GLUE", "OIL"]
+    assert [r.material_id for r in available] == ["OIL"]
     with pytest.raises(ValueError):
-        reports.critical_stock_alerts(demo["raw_materials"], demo["purchase_orders"], basis="stock")
-
-
-def test_delayed_po_alerts_and_expedite(demo):
-    rows = procurement.delayed_po_alerts(
-        demo["purchase_orders"], demo["raw_materials"], demo["suppliers"], AS_OF
-    ).collect()
-    assert [(r.po_id, r.days_overdue, r.outstanding_qty) for r in rows] == [("PO-2026-004", 5, 0.0)]
-    assert procurement.expedite_actions(
-        demo["purchase_orders"], demo["raw_materials"], demo["suppliers"], AS_OF
-    ).count() == 0
-
-
-def test_reorder_actions(demo):
-    rows = reports.reorder_actions(
-        demo["raw_materials"], demo["suppliers"], demo["purchase_orders"]
-    ).collect()
-    assert {r.material_id: r.suggested_qty for r in rows} == {
-        "RM004": 1550.0,
-        "RM005": 540.0,
-        "RM007": 455.0,
-        "RM008": 470.0,
-    }
+        reports.critical_stock_alerts(materials, orders, basis="stock")
+    rows = reports.reorder_actions(materials, suppliers, orders).collect()
+    assert {r.material_id: r.suggested_qty for r in rows} == {"GLUE": 140.0, "OIL": 57.0}
 
 
-def test_summary_highlights(demo):
-    rows = reports.summary_highlights(demo["raw_materials"], demo["purchase_orders"]).collect()
-    assert [(r.metric, r.value, r.display) for r in rows] == [
-        ("total_materials", 10.0, "10"),
-        ("total_inventory_value_inr", 1839330.0, "₹1,839,330.00"),
-        ("critical_low_count", 3.0, "3"),
-    ]
+def test_delayed_orders(demo):
+    materials, suppliers, orders, _ = demo
+    rows = procurement.delayed_po_alerts(orders, materials, suppliers, AS_OF).collect()
+    assert {(r.po_id, r.days_overdue, r.outstanding_qty) for r in rows} == {("P3", 10, -2.0), ("P5", 0, 15.0)}
+    rows = procurement.expedite_actions(orders, materials, suppliers, AS_OF).collect()
+    assert [r.po_id for r in rows] == ["P5"]
 
 
-def test_inventory_report_sections(demo):
-    rows = reports.inventory_report(
-        demo["raw_materials"], demo["suppliers"], demo["purchase_orders"], AS_OF
-    ).collect()
-    assert len(rows) == 12
-    by_section = {}
-    for r in rows:
-        by_section[r.section] = by_section.get(r.section, 0) + 1
-    assert by_section == {"summary": 3, "alerts": 5, "actions": 4}
+def test_report(demo):
+    materials, suppliers, orders, _ = demo
+    rows = reports.summary_highlights(materials, orders).collect()
+    assert [(r.metric, r.value, r.display) for r in rows] == [
+        ("total_materials", 6.0, "6"),
+        ("total_inventory_value_inr", 3474.0, "₹3,474.00"),
+        ("critical_low_count", 2.0, "2"),
+    ]
+    rows = reports.inventory_report(materials, suppliers, orders, AS_OF).collect()
+    sections = [r.section for r in rows]
+    assert {s: sections.count(s) for s in sections} == {"summary": 3, "alerts": 4, "actions": 3}
     keys = [(r.section_no, r.kind, r.subject) for r in rows]
     assert keys == sorted(keys)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -36,7 +37,7 @@ def test_load_rejects_file_with_other_types(spark, small_dir, work_dir):
     src = f"{work_dir}/src"
     os.makedirs(src)
     for name in ("raw_materials", "suppliers", "purchase_orders"):
-        os.link(f"{small_dir}/{name}.parquet", f"{src}/{name}.parquet")
+        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{src}/{name}.parquet")
     # A deliberately wrong file made up for the test: quantities stored as text.
     bad = spark.read.parquet(f"{small_dir}/consumption_log.parquet").withColumn(
         "qty_consumed", F.col("qty_consumed").cast("string")
@@ -51,7 +52,7 @@ def test_seed_demo_dataset_is_repeatable(spark, work_dir):
     for _ in range(2):
         counts = {r.table_name: r.row_count for r in storage.seed_demo_dataset(
             spark, "demo_test", f"{work_dir}/demo").collect()}
-        assert counts == {"raw_materials": 10, "suppliers": 6, "purchase_orders": 6, "consumption_log": 10}
+        assert counts == {"raw_materials": 6, "suppliers": 4, "purchase_orders": 5, "consumption_log": 8}
 
 
 def test_export_json_keeps_nulls_and_dates(spark, small_dir, work_dir):
