@@ -87,9 +87,12 @@ def runs_of_known_words(words: np.ndarray, least: int) -> list[tuple[int, np.nda
 
 
 def search_texts(
-    docs: DataFrame, benchmark: DataFrame, window: int, shard_words: int, slice_words: int
+    docs: DataFrame, benchmark: DataFrame, window: int, shard_words: int, slice_words: int, cut: bool = False
 ) -> DataFrame:
-    """Columns ``row`` (all of ``docs`` but the text), ``text`` in UTF-8 and ``found``."""
+    """Columns ``row`` (all of ``docs`` but the text), ``text`` in UTF-8 and ``found``.
+
+    With ``cut``, the text has lost the words found.
+    """
     # Characters bound the number of words from above.
     size = F.length(F.coalesce("text", F.lit(""))) + 1
     total = benchmark.agg(F.sum(size)).first()[0] or 0
@@ -107,7 +110,7 @@ def search_texts(
     for i in range(slices):
         own = [(r.item_id, r.text and bytes(r.text)) for r in items.filter(part == i).collect()]
         windows = docs.sparkSession.sparkContext.broadcast(windows_of(own, window))
-        out = out.mapInArrow(passage_finder(windows, shard_words), out.schema)
+        out = out.mapInArrow(passage_finder(windows, shard_words, cut and i == slices - 1), out.schema)
     return out
 
 
@@ -137,8 +140,8 @@ def find_passages(
     return out.select(*columns_of([c for c in docs.columns if c != "found"]), "found")
 
 
-def passage_finder(windows, shard_words: int):
-    """Function of ``mapInArrow`` that adds what one slice of the benchmark finds."""
+def passage_finder(windows, shard_words: int, cut: bool):
+    """Function of ``mapInArrow`` that adds what one slice of the benchmark finds, or cuts it all out."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own: Windows = windows.value
@@ -167,8 +170,12 @@ def passage_finder(windows, shard_words: int):
                     search()
                     segments, held = [], 0
             search()
+            text = batch.column(1)
+            if cut:
+                left = [cut_words(t, f["spans"]) for t, f in zip(one_by_one(text), found, strict=True)]
+                text = pa.array(left, text.type)
             column = pa.array(found, batch.schema.field(2).type)
-            yield pa.record_batch([batch.column(0), batch.column(1), column], schema=batch.schema)
+            yield pa.record_batch([batch.column(0), text, column], schema=batch.schema)
 
     return add
 
@@ -197,15 +204,8 @@ def remove_passages(
     All rows and columns are kept, texts without a hit as they are. See
     ``find_passages`` for odd rows.
     """
-    found = search_texts(docs, benchmark, window, shard_words, slice_words)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, found = one_by_one(batch.column(1)), one_by_one(batch.column(2))
-            new = [cut_words(t, f["spans"]) for t, f in zip(texts, found, strict=True)]
-            yield pa.record_batch([batch.column(0), pa.array(new, pa.binary()), batch.column(2)], schema=batch.schema)
-
-    return found.mapInArrow(cut, found.schema).select(*columns_of(docs.columns))
+    found = search_texts(docs, benchmark, window, shard_words, slice_words, cut=True)
+    return found.select(*columns_of(docs.columns))
 
 
 def benchmark_overlap(spark: SparkSession, location: str) -> DataFrame:
