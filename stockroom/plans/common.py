@@ -24,11 +24,11 @@ NAME_TERM = "bolt"  # search term of material_name_search
 
 def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None) -> dt.date:
     """The day a job treats as today: the argument, else the session setting,
-    else the snapshot day."""
-    if as_of is not None:
-        return as_date(as_of)
-    configured = spark.conf.get(AS_OF_SETTING, None)
-    return as_date(configured) if configured else SNAPSHOT_DAY
+    else the snapshot day. Either may be ``"today"``, the session's current date."""
+    day = as_of or spark.conf.get(AS_OF_SETTING, None) or SNAPSHOT_DAY
+    if day == "today":
+        return spark.sql("SELECT current_date()").first()[0]
+    return as_date(day)
 
 
 class Inventory:

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stockroom.sources.schemas import SCHEMAS, same_columns
 
+#: Start of a location that names a catalog database instead of a folder.
+CATALOG = "catalog:"
+
+#: Parquet footers read at the same time while files are checked.
+FOOTER_READERS = 16
+
 
 class SchemaMismatchError(ValueError):
     """A file's columns or types differ from the table's declared schema."""
@@ -23,26 +31,39 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one table stored as Parquet under ``location`` with its declared schema.
 
     The schema is given to the reader, so no footer inference runs and column
-    pruning and filter pushdown reach the Parquet scan.
+    pruning and filter pushdown reach the Parquet scan. A location
+    ``catalog:<database>`` names tables stored in the catalog instead.
     """
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}; expected one of {sorted(SCHEMAS)}")
+    if location.startswith(CATALOG):
+        return read_catalog_table(spark, location.removeprefix(CATALOG), name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(location, name))
 
 
 def read_catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
     """Read a table that ``replace_table`` stored in the catalog."""
-    return spark.table(f"{database}.{name}")
+    return spark.table(f"`{database}`.`{name}`")
+
+
+def file_schemas(spark: SparkSession, files: list[str]) -> list[T.StructType]:
+    """Schema of each Parquet file. Only footers are read, several at a time.
+
+    ``files`` are URLs as Spark reports them, with special characters escaped.
+    """
+    with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
+        return list(pool.map(lambda file: spark.read.parquet(unquote(file)).schema, files))
 
 
 def check_file_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
-    """Raise ``SchemaMismatchError`` unless the file at ``path`` has exactly the
-    declared column names and types. Only the Parquet footer is read."""
-    actual = spark.read.parquet(path).schema
-    if not same_columns(actual, declared):
-        raise SchemaMismatchError(
-            f"{path}: columns {actual.simpleString()} differ from {declared.simpleString()}"
-        )
+    """Raise ``SchemaMismatchError`` unless every file of the table at ``path`` has
+    exactly the declared column names and types."""
+    files = spark.read.schema(declared).parquet(path).inputFiles()
+    for file, actual in zip(files, file_schemas(spark, files), strict=True):
+        if not same_columns(actual, declared):
+            raise SchemaMismatchError(
+                f"{file}: columns {actual.simpleString()} differ from {declared.simpleString()}"
+            )
 
 
 def inline_rows(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:

@@ -15,7 +15,7 @@ repeating a file.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +23,11 @@ from pyspark.sql import types as T
 
 from stockroom.session import new_work_dir
 from stockroom.sources.schemas import CONSUMPTION_LOG, same_columns
+from stockroom.sources.tables import file_schemas
 from stockroom.streaming.sinks import read_folder_stream, run_until_caught_up
 
-# Files taken per micro-batch unless the caller says otherwise, and footer
-# reads run at once while checking a batch's files.
+# Files taken per micro-batch unless the caller says otherwise.
 FILES_PER_BATCH = 1000
-FOOTER_READERS = 16
 
 REJECTS_SCHEMA = T.StructType(
     [
@@ -54,13 +53,10 @@ class ConsumptionIngest:
         # The batch's file names: a metadata-only scan, so a file with
         # conflicting column types is listed, not decoded.
         paths = sorted(r["path"] for r in batch.select("path").distinct().collect())
-        # Footers are read concurrently; each read touches one file's metadata.
-        with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
-            schemas = list(pool.map(lambda path: self.spark.read.parquet(path).schema, paths))
         accepted, rejected = [], []
-        for path, schema in zip(paths, schemas):
+        for path, schema in zip(paths, file_schemas(self.spark, paths), strict=True):
             if same_columns(schema, CONSUMPTION_LOG):
-                accepted.append(path)
+                accepted.append(unquote(path))
             else:
                 rejected.append((path, schema.simpleString()))
         rows = (

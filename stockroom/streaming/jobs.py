@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from stockroom.operators.status_feed import EVENT_ORDER
 from stockroom.session import new_work_dir
 from stockroom.streaming.sinks import (
+    AlertLog,
     BatchLog,
     read_table_stream,
     run_until_caught_up,
@@ -121,9 +122,10 @@ def _run(
     keys: list[str],
     name: str,
     target: str | None,
+    log_type: type[BatchLog] = BatchLog,
 ) -> BatchLog:
     target = (target or new_work_dir(spark, name)).rstrip("/")
-    log = BatchLog(spark, f"{target}/changes", stream.schema, keys)
+    log = log_type(spark, f"{target}/changes", stream.schema, keys)
     run_until_caught_up(start_update_stream(stream, log, f"{target}/checkpoint"))
     return log
 
@@ -147,12 +149,14 @@ def delayed_po_event_alerts(
 ) -> DataFrame:
     """One alert per PO the first time the feed reports it Delayed.
 
-    The alert table holds one row per PO however many batches, restarts or
-    repeated events touched it; its first-delayed time is revised when an
-    earlier Delayed event arrives late.
+    Alerts are appended under ``<target>/changes_alerts``, one per PO however
+    many batches, restarts or repeated events touched it. The returned table has
+    the current figures of each alerted PO: its first-delayed time is revised
+    when an earlier Delayed event arrives late.
     """
     feed = read_table_stream(spark, location, "po_status_updates", max_files_per_trigger)
-    return _run(spark, delayed_alert_updates(feed), ["po_id"], "delayed_po_alerts", target).current()
+    updates = delayed_alert_updates(feed)
+    return _run(spark, updates, ["po_id"], "delayed_po_alerts", target, AlertLog).current()
 
 
 def consumption_stream_daily_totals(

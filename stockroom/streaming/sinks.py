@@ -10,8 +10,6 @@ earlier attempt of the same batch left.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +34,7 @@ def read_table_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(location, name)
-    if _is_single_file(spark, path, SCHEMAS[name]):
+    if _is_single_file(spark, path):
         # A stream source lists a folder; take the one file from its parent.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
     return reader.parquet(path)
@@ -52,11 +50,11 @@ def read_folder_stream(
     return reader.parquet(folder)
 
 
-def _is_single_file(spark: SparkSession, path: str, schema: T.StructType) -> bool:
-    # The batch reader's file listing (no data is read): a single-file table
-    # lists itself, a folder lists its part files.
-    files = spark.read.schema(schema).parquet(path).inputFiles()
-    return len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1])
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    # Asks the file system about the path itself, so that no folder is listed.
+    sc = spark.sparkContext
+    place = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(place).isFile()
 
 
 class BatchLog:
@@ -103,16 +101,17 @@ class BatchLog:
     def _snapshot_table(self) -> DataFrame:
         return self.spark.read.schema(_with_column(self.schema, "upto")).parquet(self.snapshots)
 
-    def _snapshot_ids(self) -> list[int]:
-        # From the file listing, not the rows: an empty snapshot still counts.
-        found = (re.search(r"/upto=(-?\d+)/", f) for f in self._snapshot_table().inputFiles())
-        return sorted({int(m.group(1)) for m in found if m} | {-1})
-
-    def _latest_snapshot(self) -> int:
-        return self._snapshot_ids()[-1]
+    def _latest_snapshot(self, before: int | None) -> int:
+        # An empty snapshot has no rows and is passed over; the batches after the
+        # one before it give the same state.
+        found = self._snapshot_table()
+        if before is not None:
+            found = found.where(F.col("upto") < before)
+        latest = found.agg(F.max("upto")).first()[0]
+        return -1 if latest is None else latest
 
     def _state(self, upto: int | None = None) -> DataFrame:
-        base_id = self._latest_snapshot() if upto is None else self._latest_snapshot_before(upto)
+        base_id = self._latest_snapshot(before=upto)
         base = (
             self._snapshot_table()
             .where(F.col("upto") == base_id)
@@ -127,9 +126,6 @@ class BatchLog:
         )
         return latest.select(*self.keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
 
-    def _latest_snapshot_before(self, upto: int) -> int:
-        return max(i for i in self._snapshot_ids() if i < upto)
-
     def compact(self, upto: int) -> None:
         """Fold batches up to ``upto`` into the snapshot ``upto``."""
         self._state(upto).write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
@@ -138,6 +134,33 @@ class BatchLog:
         return self._state()
 
 
+class AlertLog(BatchLog):
+    """A batch log that also raises one alert per key, in the first batch that has it.
+
+    An alert is written once and never changed: later batches with the same key
+    revise the log's current state only, and a replayed batch writes the same
+    alerts again in place of its earlier ones.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str]):
+        super().__init__(spark, path, schema, keys)
+        self.alerts_path = f"{self.path}_alerts"
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.alerts_path}/batch_id=-1")
+
+    def alerts(self) -> DataFrame:
+        """Every alert as it was raised, with the batch that raised it."""
+        return self.spark.read.schema(_with_column(self.schema, "batch_id")).parquet(self.alerts_path)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        super().write_batch(batch, batch_id)
+        # Read back, as using the batch twice would run its aggregation twice.
+        written = self.spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={batch_id}")
+        earlier = self.alerts().where(F.col("batch_id") < batch_id)
+        written.join(earlier, self.keys, "left_anti").write.mode("overwrite").parquet(
+            f"{self.alerts_path}/batch_id={batch_id}"
+        )
+
+
 def _with_column(schema: T.StructType, name: str) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(name, T.LongType())])
 

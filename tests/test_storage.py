@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from stockroom.plans import storage
+from stockroom.plans import procurement, stock, storage
 from stockroom.sources.schemas import CONSUMPTION_LOG
 from stockroom.sources.tables import SchemaMismatchError
 from stockroom.streaming.ingest import ConsumptionIngest, consumption_incremental_ingest
@@ -48,6 +48,26 @@ def test_load_rejects_file_with_other_types(spark, small_dir, work_dir):
     assert not spark.catalog.databaseExists("load_bad")
 
 
+def test_load_rejects_one_wrong_file_among_several(spark, small_dir, work_dir):
+    src = f"{work_dir}/src"
+    os.makedirs(src)
+    for name in ("raw_materials", "suppliers", "purchase_orders"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{src}/{name}.parquet")
+    # Deliberately wrong, made up for the test: the second file lacks a column.
+    log = spark.read.parquet(f"{small_dir}/consumption_log.parquet").limit(10).coalesce(1)
+    log.write.parquet(f"{src}/consumption_log.parquet")
+    log.drop("qty_consumed").write.mode("append").parquet(f"{src}/consumption_log.parquet")
+    with pytest.raises(SchemaMismatchError):
+        storage.load_inventory_tables(spark, src, "load_mixed", f"{work_dir}/mixed_db")
+    assert not spark.catalog.databaseExists("load_mixed")
+
+
+def test_jobs_read_tables_stored_in_the_catalog(spark, small_dir, work_dir):
+    storage.load_inventory_tables(spark, small_dir, "stored", f"{work_dir}/stored_db")
+    for job in (stock.low_stock_materials, procurement.pending_purchase_orders):
+        assert job(spark, "catalog:stored").collect() == job(spark, small_dir).collect()
+
+
 def test_seed_demo_dataset_is_repeatable(spark, work_dir):
     for _ in range(2):
         counts = {r.table_name: r.row_count for r in storage.seed_demo_dataset(

@@ -95,6 +95,25 @@ def test_replayed_batch_is_not_counted_twice(spark, small_dir, work_dir, compact
     assert current.count() == current.select("log_date", "material_id").distinct().count()
 
 
+def test_each_po_is_alerted_once_across_restarts(spark, work_dir):
+    # Made-up events: P1 is delayed again, and earlier, in a file that arrives later.
+    import datetime as dt
+
+    day = lambda n: dt.datetime(2026, 1, n)
+    files = [
+        [(1, "P1", "Delayed", None, None, day(5)), (2, "P2", "Pending", None, None, day(5))],
+        [(3, "P1", "Delayed", None, None, day(2)), (4, "P2", "Delayed", None, None, day(6))],
+    ]
+    source, target = f"{work_dir}/feed", f"{work_dir}/alerts"
+    for rows in files:
+        events = spark.createDataFrame(rows, PO_STATUS_UPDATES).coalesce(1)
+        events.write.mode("append").parquet(f"{source}/po_status_updates.parquet")
+        current = jobs.delayed_po_event_alerts(spark, source, target)
+    assert {tuple(r) for r in current.collect()} == {("P1", day(2), 2), ("P2", day(6), 1)}
+    raised = spark.read.parquet(f"{target}/changes_alerts").select("po_id", "first_delayed_at")
+    assert sorted(map(tuple, raised.collect())) == [("P1", day(5)), ("P2", day(6))]
+
+
 def test_stream_jobs_match_batch_results(spark, small_dir):
     log = spark.read.parquet(f"{small_dir}/consumption_log.parquet")
     daily = jobs.consumption_stream_daily_totals(spark, small_dir)
