@@ -68,7 +68,24 @@ PO_STATUS_UPDATES = T.StructType(
     ]
 )
 
-# The four inventory tables, then the status feed.
+GOODS_RECEIPTS = T.StructType(
+    [
+        T.StructField("receipt_id", T.LongType()),
+        T.StructField("po_id", T.StringType()),
+        T.StructField("receipt_date", T.DateType()),
+        T.StructField("qty", T.DoubleType()),
+    ]
+)
+
+STOCK_HISTORY = T.StructType(
+    [
+        T.StructField("material_id", T.StringType()),
+        T.StructField("stock_date", T.DateType()),
+        T.StructField("stock_qty", T.DoubleType()),
+    ]
+)
+
+# The four inventory tables, then the status feed and the stock movements.
 INVENTORY_TABLES = ("raw_materials", "suppliers", "purchase_orders", "consumption_log")
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -77,6 +94,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "purchase_orders": PURCHASE_ORDERS,
     "consumption_log": CONSUMPTION_LOG,
     "po_status_updates": PO_STATUS_UPDATES,
+    "goods_receipts": GOODS_RECEIPTS,
+    "stock_history": STOCK_HISTORY,
 }
 
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ("raw_materials", "suppliers", "purchase_orders", "consumption_log", "po_status_updates")
+TABLES = ("raw_materials", "suppliers", "purchase_orders", "consumption_log", "po_status_updates", "goods_receipts", "stock_history")
 
 
 def duckdb_result(sql: str, location: str) -> pd.DataFrame:
@@ -17,7 +17,8 @@ def duckdb_result(sql: str, location: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = Path(location) / f"{name}.parquet"
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if path.exists():
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
 
@@ -52,7 +53,7 @@ def _key(row):
     return tuple((v is None, f"{v:.6g}" if isinstance(v, float) else str(v)) for v in row)
 
 
-def _same(a, b, rel=1e-9, abs_=1e-6) -> bool:
+def _same(a, b, rel=1e-9, abs_=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
