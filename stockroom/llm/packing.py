@@ -32,6 +32,7 @@ from stockroom.llm.tokenizing import (
     drops_white_space,
     ignores_case,
     load_tokenizer,
+    special_strings,
 )
 from stockroom.llm.words import one_by_one
 
@@ -106,7 +107,7 @@ def pack_documents(
         encode = lambda texts: [
             as_bytes(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ]
-        words = WordCache(encode, ignores_case(tokenizer))
+        words = WordCache(encode, ignores_case(tokenizer), special_strings(tokenizer))
         by_word = drops_white_space(tokenizer)
         end = np.array([end_id], dtype="<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 33

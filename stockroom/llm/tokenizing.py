@@ -50,6 +50,11 @@ def ignores_case(tokenizer) -> bool:
     return ids("ABCDEFGHIJKLM NOPQRSTUVWXYZ") == ids("abcdefghijklm nopqrstuvwxyz")
 
 
+def special_strings(tokenizer) -> tuple[str, ...]:
+    """Strings that have an id of their own wherever a text has them, in just this case."""
+    return tuple(token.content for token in tokenizer.get_added_tokens_decoder().values())
+
+
 #: Marks that no tokenizer here joins with a letter or digit in front of them.
 MARKS = ".,!?*$%#&;:"
 
@@ -60,13 +65,14 @@ class WordCache(dict):
     Natural text repeats its words, so most are looked up instead of encoded. A
     word with marks at its end is put together from the word and the marks, and
     with ``any_case`` an ASCII word from its small letters, so that only new
-    stems are encoded. The cache is emptied when it holds ``limit`` words, which
+    stems are encoded; a word that would then hold one of the ``special``
+    strings keeps its case. The cache is emptied when it holds ``limit`` words, which
     bounds memory.
     """
 
-    def __init__(self, encode, any_case: bool = False, limit: int = 600_000):
+    def __init__(self, encode, any_case: bool = False, special: tuple[str, ...] = (), limit: int = 600_000):
         super().__init__()
-        self.encode, self.any_case, self.limit = encode, any_case, limit
+        self.encode, self.any_case, self.special, self.limit = encode, any_case, special, limit
 
     def parts(self, word: str) -> tuple[str, str]:
         """A word's stem and the marks at its end."""
@@ -74,7 +80,11 @@ class WordCache(dict):
         if not stem or not (stem[-1].isascii() and stem[-1].isalnum()):
             stem = word
         marks = word[len(stem) :]
-        return (stem.lower() if self.any_case and stem.isascii() else stem), marks
+        if self.any_case and stem.isascii():
+            small = stem.lower()
+            if not any(string in small for string in self.special):
+                stem = small
+        return stem, marks
 
     def learn(self, words: list[str]) -> None:
         """Make sure that every one of these words can be looked up."""

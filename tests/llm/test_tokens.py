@@ -27,6 +27,7 @@ ODD_TEXTS = [
     "a  b\t\tc \n\n d   ",
     "ΑΣ ΟΔΟΣ Straße É é ́x ñ",
     "x<|endoftext|>y <|endoftext|> z <|startoftext|>",
+    "<|ENDOFTEXT|> a<|EndOfText|>.",
     " no-break space\u0085next\x1cfield\x0bv",
     "End. end, END!! it's. 's, don't... a1: <|endoftext|>. x.'s É. B... h\u0331. H\u0331, ?! x*** I\u0307!",
     "1234 5 678,90 ... !!! ??",
