@@ -26,11 +26,22 @@ from stockroom.llm.words import one_by_one
 #: Between sentences: behind an end mark with white space after it, and behind a line.
 BREAK = re.compile(r"(?<=[.!?])(?=\s)|(?<=\n)")
 
+#: Where a sentence of more than ``LONG`` words is cut, so that it can repeat by itself.
+CLAUSE = re.compile(r"(?<=[,;:])(?=\s)")
+LONG = 24
+
 
 def split_sentences(text: str) -> tuple[list[str], list[list[str]], np.ndarray]:
-    """Sentences of ``text``, which joined give it again, their words and the numbers of these."""
-    parts = [p for p in BREAK.split(text) if p]
-    words = [p.split() for p in parts]
+    """Sentences of ``text``, which joined give it again, their words and the numbers of these.
+
+    Each clause of a long sentence counts as a sentence.
+    """
+    parts, words = [], []
+    for part in filter(None, BREAK.split(text)):
+        own = part.split()
+        clauses = CLAUSE.split(part) if len(own) > LONG else [part]
+        parts += clauses
+        words += [own] if len(clauses) == 1 else map(str.split, clauses)
     return parts, words, np.fromiter(map(len, words), np.int64, len(words))
 
 
@@ -81,7 +92,8 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, min_words: int = 25) ->
 
     ``docs`` has ``doc_id``, ``text`` and any other columns; all rows and
     columns are kept, and ``n_removed`` (in place of a column of that name) is
-    the number of sentences removed. ``run`` sentences in a row must repeat, and
+    the number of sentences removed, clauses of long sentences counted each.
+    ``run`` sentences in a row must repeat, and
     a passage has at least ``min_words`` words. A passage repeated inside a
     document stays where it is first.
 

@@ -57,6 +57,16 @@ def test_repeats_inside_a_document_and_odd_rows(spark):
     assert cleaned(spark, []) == []
 
 
+def test_one_long_sentence_repeats_by_itself(spark):
+    """Its neighbours differ, so no run of whole sentences repeats."""
+    long = "It has a good many words in its first part, " + "then some more of them to make it long, " * 2 + "and an end."
+    rows = cleaned(spark, [(1, f"One start. {long} One end.", 1, "a"), (2, f"Other start. {long} Other end.", 1, "a")])
+    assert {r.doc_id: r.text for r in rows} == {
+        1: f"One start. {long} One end.",
+        2: "Other start. Other end.",
+    }
+
+
 def test_documents_job(spark, medium_dir):
     before = {r.doc_id: r.text for r in spark.read.parquet(f"{medium_dir}/documents.parquet").collect()}
     after = documents_without_repeats(spark, medium_dir).collect()
