@@ -1,9 +1,15 @@
 """Remove passages that an earlier document already holds.
 
-Every run of consecutive sentences is hashed. A run that occurs in several
-documents belongs to the one with the smallest id; in all others its sentences
-are covered. Covered sentences that stand together are removed when they make up
-a passage, not just a few words that documents share by chance.
+Two things are hashed: every run of consecutive sentences, and every window of
+as many words as make up a passage, wherever in a sentence it begins. One that
+occurs in several documents belongs to the one with the smallest id; in all
+others its words are covered. Covered words that stand together are removed when
+they make up a passage, not just a few words that documents share by chance.
+
+There is a window for almost every word, but few of them repeat. Each one has an
+anchor, the shorter window inside it with the least hash. Equal windows have equal
+anchors, and neighbours mostly share theirs, so anchors are counted first, and only
+windows whose anchor occurs in two documents are hashed and compared.
 
 Runs are counted before they are shuffled, so that a passage in a third of all
 documents is a single row per task, and only repeated runs are joined back;
@@ -14,6 +20,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,60 +39,177 @@ CLAUSE = re.compile(r"(?<=[,;:])(?=\s)")
 LONG = 24
 
 
-def split_sentences(text: str) -> tuple[list[str], list[list[str]], np.ndarray]:
-    """Sentences of ``text``, which joined give it again, their words and the numbers of these.
+#: Multiplier of the hashes of word sequences, and its inverse among 64-bit numbers.
+FACTOR = 0xD1B54A32D192ED03
+INVERSE = pow(FACTOR, -1, 2**64)
+
+
+#: A random number for each byte.
+BYTES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
+
+
+@cache
+def powers(base: int, size: int) -> np.ndarray:
+    """``base`` to the power of 0, 1, 2, ..., in 64 bits."""
+    return np.multiply.accumulate(np.append(np.uint64(1), np.full(size - 1, base, np.uint64)))
+
+
+def split_sentences(text: str) -> tuple[list[str], np.ndarray]:
+    """Sentences of ``text``, which joined give it again, and their numbers of words.
 
     Each clause of a long sentence counts as a sentence.
     """
-    parts, words = [], []
+    parts, sizes = [], []
     for part in filter(None, BREAK.split(text)):
-        own = part.split()
-        clauses = CLAUSE.split(part) if len(own) > LONG else [part]
+        size = len(part.split())
+        clauses = CLAUSE.split(part) if size > LONG else [part]
         parts += clauses
-        words += [own] if len(clauses) == 1 else map(str.split, clauses)
-    return parts, words, np.fromiter(map(len, words), np.int64, len(words))
+        sizes += [size] if len(clauses) == 1 else [len(c.split()) for c in clauses]
+    return parts, np.array(sizes, dtype=np.int64)
 
 
-def hash_runs(words: list[list[str]], sizes: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each run of ``run`` sentences, and the places of its sentences.
+class Words:
+    """Hashes of word sequences of a text; case and white space make no difference."""
 
-    Case and white space make no difference; blank parts are no sentences.
-    """
-    import xxhash
-
-    places = np.flatnonzero(sizes)
-    count = len(places) - run + 1
-    if count < 1:
-        return np.zeros(0, dtype=np.int64), np.zeros((0, run), dtype=np.int64)
-    own = [xxhash.xxh3_64_intdigest(" ".join(w).lower()) for w in words if w]
-    own = np.array(own, dtype=np.uint64)
-    hashes = np.zeros(count, dtype=np.uint64)
-    for i in range(run):
-        hashes = (hashes ^ own[i : i + count]) * np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(29)
-    return hashes.view(np.int64), np.stack([places[i : i + count] for i in range(run)], axis=1)
-
-
-def without_covered(text: str, elsewhere: set[int], run: int, min_words: int) -> tuple[str, int]:
-    """``text`` without covered passages, and the number of sentences removed."""
-    parts, words, sizes = split_sentences(text)
-    hashes, places = hash_runs(words, sizes, run)
-    covered = np.zeros(len(parts), dtype=bool)
-    first = np.unique(hashes, return_index=True)[1]
+    def __init__(self, text: str):
+        data = np.frombuffer(" ".join(text.lower().split()).encode(), dtype=np.uint8)
+        room = 1 << len(data).bit_length()
+        blanks = np.flatnonzero(data == 32)
+        self.size = len(blanks) + (len(data) > 0)
+        self.sums = np.zeros(len(data) + 2, dtype=np.uint64)
+        np.cumsum(BYTES[data] * powers(FACTOR, room)[: len(data)], out=self.sums[1:-1])
+        self.sums[-1] = self.sums[-2]
+        #: Where each word begins, and one behind the blank that would follow the last.
+        self.places = np.concatenate([[0], blanks + 1, [len(data) + 1]])
+        self.back = powers(INVERSE, room)[self.places[:-1]]
+
+    def hashed(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of the words from each start up to its end."""
+        out = (self.sums[self.places[ends] - 1] - self.sums[self.places[starts]]) * self.back[starts]
+        out = (out ^ (out >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+        return out ^ (out >> np.uint64(29))
+
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of all windows of ``size`` words."""
+        starts = np.arange(max(0, self.size - size + 1))
+        return starts, starts + size
+
+    def anchors(self, size: int) -> np.ndarray:
+        """The anchor of each window of ``size`` words."""
+        if self.size < size:
+            return np.zeros(0, dtype=np.uint64)
+        short = max(1, size // 2)
+        out, have = self.hashed(*self.windows(short)), 1
+        while have < size - short + 1:
+            step = min(have, size - short + 1 - have)
+            out = np.minimum(out[step:], out[:-step])
+            have += step
+        return out
+
+
+def sentence_runs(sizes: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of each run of ``run`` sentences; blank parts are no sentences."""
+    sizes = sizes[sizes > 0]
+    ends = np.cumsum(sizes)
+    return (ends - sizes)[: max(0, len(sizes) - run + 1)], ends[run - 1 :]
+
+
+def stretches(covered: np.ndarray) -> list[list[int]]:
+    """Start and end of each stretch of true values."""
+    return np.flatnonzero(np.diff(np.concatenate([[0], covered, [0]]))).reshape(-1, 2).tolist()
+
+
+def covered_words(words: Words, sizes: np.ndarray, elsewhere: np.ndarray, run: int, min_words: int) -> np.ndarray:
+    """Which words stand in a run or window that is ``elsewhere``, or in a run that is earlier in the text."""
+    runs, windows = sentence_runs(sizes, run), words.windows(min_words)
+    hashes = words.hashed(*runs)
     again = np.ones(len(hashes), dtype=bool)
-    again[first] = False
-    if elsewhere:
-        again |= np.isin(hashes, np.fromiter(elsewhere, np.int64, len(elsewhere)))
-    covered[places[again]] = True
-    if not covered.any():
+    again[np.unique(hashes, return_index=True)[1]] = False
+    again |= np.isin(hashes, elsewhere)
+    change = np.zeros(words.size + 1, dtype=np.int64)
+    found = np.isin(words.hashed(*windows), elsewhere) if len(elsewhere) else np.zeros(len(windows[0]), dtype=bool)
+    for (starts, ends), these in ((runs, again), (windows, found)):
+        np.add.at(change, starts[these], 1)
+        np.add.at(change, ends[these], -1)
+    return np.cumsum(change)[:-1] > 0
+
+
+def cut_words(part: str, gone: list[bool]) -> str:
+    """``part`` without some of its words and the white space before them."""
+    out, at = [], 0
+    for word, cut in zip(re.finditer(r"\S+", part), gone, strict=True):
+        if not cut:
+            out.append(part[at : word.end()])
+        at = word.end()
+    return "".join(out) + part[at:]
+
+
+def without_covered(text: str, elsewhere: list[int], run: int, min_words: int) -> tuple[str, int]:
+    """``text`` without covered passages, and the number of sentences that lost words.
+
+    A passage that reaches only a few words into a sentence ends before it.
+    """
+    parts, sizes = split_sentences(text)
+    words = Words(text)
+    covered = covered_words(words, sizes, np.array(elsewhere, dtype=np.int64).view(np.uint64), run, min_words)
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    gone = np.zeros(words.size, dtype=bool)
+    for start, end in stretches(covered):
+        if end - start >= min_words:
+            after = int(bounds[np.searchsorted(bounds, start)])
+            before = int(bounds[np.searchsorted(bounds, end, "right") - 1])
+            start = after if after - start < min_words // 4 else start
+            end = before if end - before < min_words // 4 else end
+            gone[start:end] = True
+    if not gone.any():
         return text, 0
-    covered |= sizes == 0  # blank parts go with what stands around them
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], covered, [0]])))
-    for start, end in edges.reshape(-1, 2).tolist():
-        if sizes[start:end].sum() < min_words:
-            covered[start:end] = False
-    left = "".join(p for p, gone in zip(parts, covered.tolist(), strict=True) if not gone)
-    return left, int((covered & (sizes > 0)).sum())
+    lost = np.diff(np.concatenate([[0], np.cumsum(gone)])[bounds])
+    whole = lost == sizes  # blank parts go with what stands around them
+    for start, end in stretches(whole):
+        whole[start:end] = sizes[start:end].any()
+    left = [
+        cut_words(part, gone[a:b].tolist()) if n else part
+        for part, a, b, n, out in zip(parts, bounds, bounds[1:], lost.tolist(), whole.tolist(), strict=False)
+        if not out
+    ]
+    return "".join(left), int((lost > 0).sum())
+
+
+@dataclass
+class Marks:
+    """Numbers told by their last bits: has all that were put in, and a few others."""
+
+    bits: np.ndarray
+
+    def has(self, numbers: np.ndarray) -> np.ndarray:
+        places = numbers & np.uint64(8 * len(self.bits) - 1)
+        return (self.bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def repeated_anchors(docs: DataFrame, min_words: int) -> Marks:
+    """Anchors that two or more documents have.
+
+    There are eight bits or more for each anchor, up to 128 MB in all; beyond that,
+    more windows are compared in vain.
+    """
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(Words(text or "").anchors(min_words)) for text in one_by_one(batch.column(0))]
+            if found:
+                yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64))], ["anchor"])
+
+    counts = docs.select(F.col("text").cast("string")).mapInArrow(anchors, "anchor long").groupBy("anchor").count()
+    repeated = stored(counts.filter("count > 1").select("anchor"), "repeated-anchors")
+    size = 1 << min(30, max(15, (8 * repeated.count()).bit_length()))
+    place = F.col("anchor").bitwiseAND(F.lit(size - 1)) + 1
+    blocks = repeated.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    bits = np.zeros((size >> 15, 4096), dtype=np.uint8)
+    for row in blocks.toLocalIterator():
+        bits[row.block - 1] = np.frombuffer(row.bits, np.uint8)
+    return Marks(bits.ravel())
 
 
 def remove_repeated_spans(docs: DataFrame, run: int = 2, min_words: int = 25) -> DataFrame:
@@ -92,12 +217,12 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, min_words: int = 25) ->
 
     ``docs`` has ``doc_id``, ``text`` and any other columns; all rows and
     columns are kept, and ``n_removed`` (in place of a column of that name) is
-    the number of sentences removed, clauses of long sentences counted each.
-    ``run`` sentences in a row must repeat, and
-    a passage has at least ``min_words`` words. A passage repeated inside a
-    document stays where it is first.
+    the number of sentences that lost words, clauses of long sentences counted
+    each. A passage has at least ``min_words`` words: that many in a row that
+    repeat, or repeated runs of ``run`` sentences that stand together. Inside a
+    document only such runs count, and stay where they are first.
 
-    Null, empty and one-sentence texts stay as they are. Texts that share an id
+    Null and empty texts stay as they are. Texts that share an id
     count as one document: nothing is removed between them. Documents without
     id come after all others. Hashes have 64 bits, so among n different runs
     about n * n / 2**65 pairs are mistaken for each other.
@@ -106,11 +231,20 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, min_words: int = 25) ->
     key = F.xxhash64("doc_id", "text").alias("key")
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id")
 
+    anchors = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, min_words))
+
+    def compared(text: str) -> np.ndarray:
+        words = Words(text)
+        starts, ends = words.windows(min_words)
+        likely = anchors.value.has(words.anchors(min_words))
+        first, last = sentence_runs(split_sentences(text)[1], run)
+        short = last - first < min_words  # longer runs repeat where all of their windows do
+        found = [words.hashed(first[short], last[short]), words.hashed(starts[likely], ends[likely])]
+        return np.unique(np.concatenate(found)).view(np.int64)
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                np.unique(hash_runs(*split_sentences(text or "")[1:], run)[0]) for text in one_by_one(batch.column(2))
-            ]
+            found = [compared(text or "") for text in one_by_one(batch.column(2))]
             counts = np.array([len(x) for x in found], dtype=np.int64)
             if counts.sum():
                 rows = pa.array(np.repeat(np.arange(len(found)), counts))
@@ -128,7 +262,7 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, min_words: int = 25) ->
         for batch in batches:
             texts, removed = [], []
             for text, runs in zip(one_by_one(batch.column(1)), one_by_one(batch.column(2)), strict=True):
-                left, n = without_covered(text, set(runs or ()), run, min_words) if text else (text, 0)
+                left, n = without_covered(text, runs or [], run, min_words) if text else (text, 0)
                 texts.append(left)
                 removed.append(n)
             yield pa.record_batch(

@@ -67,6 +67,32 @@ def test_one_long_sentence_repeats_by_itself(spark):
     }
 
 
+def test_passage_from_the_middle_of_long_sentences(spark):
+    """Made-up words without any mark; only those in between repeat."""
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    shared = words("shared", 60)
+    texts = [f"{words('a', 30)} {shared} {words('b', 30)}", f"{words('c', 40)} {shared.upper()} {words('d', 7)}"]
+    texts += [f"{words('e', 9)} {words('shared', 24)} {words('f', 9)}", f"{words('g', 9)} {words('shared', 25)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_spans(docs).collect()}
+    assert out == {
+        0: (texts[0], 0),
+        1: (f"{words('c', 40)} {words('d', 7)}", 1),
+        2: (texts[2], 0),
+        3: (words("g", 9), 1),
+    }
+
+
+def test_no_window_of_words_repeats_afterwards(spark, medium_dir):
+    """Fifty words in a row are left in one document only."""
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text")
+    owner = {}
+    for row in sorted(remove_repeated_spans(docs).collect(), key=lambda r: r.doc_id):
+        words = (row.text or "").lower().split()
+        for i in range(len(words) - 49):
+            assert owner.setdefault(tuple(words[i : i + 50]), row.doc_id) == row.doc_id
+
+
 def test_documents_job(spark, medium_dir):
     before = {r.doc_id: r.text for r in spark.read.parquet(f"{medium_dir}/documents.parquet").collect()}
     after = documents_without_repeats(spark, medium_dir).collect()
