@@ -13,4 +13,7 @@ the tables of a folder:
 - ``severity``: graded toxicity
 - ``jaccard_join``: near-duplicate documents
 - ``perspectives``: chat dialogues seen from every speaker's side
+- ``resampling``: draw documents whose words are spread like a target's
+- ``manifest``: hash trees that prove which documents a data set holds
+- ``language_id``: language of a text by a recurrent network over bytes
 """
