@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,7 @@ from stockroom.llm.tokenizing import (
     broadcast_tokenizer,
     drops_white_space,
     ignores_case,
+    kept_words,
     load_tokenizer,
     special_strings,
 )
@@ -103,11 +105,13 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(content.value)
-        as_bytes = lambda e: np.array(e.ids, dtype="<u4").tobytes()
+        as_bytes = lambda e: array("I", e.ids).tobytes()
         encode = lambda texts: [
             as_bytes(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ]
-        words = WordCache(encode, ignores_case(tokenizer), special_strings(tokenizer))
+        words = kept_words(
+            "ids", content.value, lambda: WordCache(encode, ignores_case(tokenizer), special_strings(tokenizer))
+        )
         by_word = drops_white_space(tokenizer)
         end = np.array([end_id], dtype="<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 33
@@ -156,4 +160,5 @@ def packed_documents(spark: SparkSession, location: str, tokenizer_dir: str | No
     """Every document packed into sequences of 2048 tokens, with a checksum of each piece."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = pack_documents(text_table(spark, location, "documents"), f"{folder}/word_bpe_49k.json")
-    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")

@@ -27,6 +27,7 @@ from stockroom.llm.tables import text_table
 from stockroom.llm.tokenizing import (
     WORD_WITH_SPACE,
     WordCache,
+    kept_words,
     broadcast_tokenizer,
     load_tokenizer,
 )
@@ -92,7 +93,7 @@ def count_tokens(
         starts = lambda text: np.array(
             [o[0] for o in tokenizer.encode(text, add_special_tokens=False).offsets], dtype=np.int64
         )
-        words = WordCache(encode)
+        words = kept_words("counts", content.value, lambda: WordCache(encode))
         for batch in batches:
             sizes, counts = [], []
             for text in one_by_one(batch.column(1)):

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -98,3 +99,19 @@ class WordCache(dict):
             self.update(zip(unknown, self.encode(unknown), strict=True))
         for word, (stem, marks) in zip(new, split, strict=True):
             self[word] = self[stem] + self[marks]
+
+
+_kept_words: dict[tuple[str, str], WordCache] = {}
+
+
+def kept_words(purpose: str, content: str, make: Callable[[], WordCache]) -> WordCache:
+    """This Python worker's word cache for a purpose and a tokenizer's ``content``.
+
+    Spark gives the same worker one task after another, and each finds the words
+    that earlier ones encoded. Only the latest cache is kept.
+    """
+    key = (purpose, content)
+    if key not in _kept_words:
+        _kept_words.clear()
+        _kept_words[key] = make()
+    return _kept_words[key]

@@ -65,11 +65,20 @@ def test_pieces_hold_every_id_once(spark):
 
 
 def test_pool_pads_less_than_one_sequence_and_evens_out_cost():
-    lengths = np.random.default_rng(1).integers(1, 900, 500)
+    lengths = np.random.default_rng(1).integers(1, 200, 2000)
     placed = assign_pieces(lengths, 256, 1.0, 0.01)
-    used = defaultdict(int)
+    used, cost, in_order = defaultdict(int), defaultdict(float), defaultdict(float)
     for _, _, n, to, _ in placed:
         used[to] += n
+        cost[to] += n + 0.01 * n * n
+    # The same texts packed one after the other, to compare with.
+    ends = np.cumsum(lengths)
+    for n, end in zip(lengths, ends, strict=True):
+        first = min(n, (end - 1) % 256 + 1)
+        for part, at in ((first, end - 1), (n - first, end - 1 - first)):
+            in_order[at // 256] += part + 0.01 * part * part
+    spread = lambda costs: np.std(list(costs.values()))
+    assert spread(cost) < 0.6 * spread(in_order)
     assert sum(used.values()) == lengths.sum()
     assert len(used) == -(-lengths.sum() // 256)
     assert max(used.values()) <= 256
