@@ -140,8 +140,7 @@ def pack_documents(
             for doc, text in zip(*map(one_by_one, batch.columns), strict=True):
                 if by_word:
                     parts = (text or "").replace("\n", " ").split(" ")
-                    words.learn(parts)
-                    ids = b"".join(map(words.__getitem__, parts)) + end
+                    ids = b"".join(words.look_up(parts)) + end
                 else:
                     ids = encode([text or ""])[0] + end
                 pool.append((doc, ids))

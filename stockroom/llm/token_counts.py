@@ -102,9 +102,7 @@ def count_tokens(
                 if len(text) > chunk_chars:
                     counts.append(count_in_chunks(text, starts, chunk_chars, overlap_chars))
                 else:
-                    parts = WORD_WITH_SPACE.findall(text)
-                    words.learn(parts)
-                    counts.append(sum(map(words.__getitem__, parts)))
+                    counts.append(sum(words.look_up(WORD_WITH_SPACE.findall(text))))
             yield pa.record_batch(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64())],
                 ["doc_id", "n_bytes", "n_tokens"],

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -60,22 +60,24 @@ def special_strings(tokenizer) -> tuple[str, ...]:
 MARKS = ".,!?*$%#&;:"
 
 
-class WordCache(dict):
+class WordCache:
     """What ``encode`` makes of each word, worked out once per distinct word.
 
     Natural text repeats its words, so most are looked up instead of encoded. A
     word with marks at its end is put together from the word and the marks, and
     with ``any_case`` an ASCII word from its small letters, so that only new
     stems are encoded; a word that would then hold one of the ``special``
-    strings keeps its case. The cache is emptied when it holds ``limit`` words, which
-    bounds memory.
+    strings keeps its case. Words are kept in two generations of up to ``limit`` / 2:
+    when the newer one is full it becomes the older one, whose words move up again
+    when they are met, so that frequent words stay and memory is bounded.
     """
 
     def __init__(self, encode, any_case: bool = False, special: tuple[str, ...] = (), limit: int = 600_000):
-        super().__init__()
         self.encode, self.any_case, self.special, self.limit = encode, any_case, special, limit
+        self.known: dict[str, object] = {}
+        self.older: dict[str, object] = {}
 
-    def parts(self, word: str) -> tuple[str, str]:
+    def parts(self, word: str, special: tuple[str, ...]) -> tuple[str, str]:
         """A word's stem and the marks at its end."""
         stem = word.rstrip(MARKS)
         if not stem or not (stem[-1].isascii() and stem[-1].isalnum()):
@@ -83,22 +85,37 @@ class WordCache(dict):
         marks = word[len(stem) :]
         if self.any_case and stem.isascii():
             small = stem.lower()
-            if not any(string in small for string in self.special):
+            if not (special and any(string in small for string in special)):
                 stem = small
         return stem, marks
 
-    def learn(self, words: list[str]) -> None:
-        """Make sure that every one of these words can be looked up."""
-        new = [word for word in set(words) if word not in self]
-        if len(self) + 3 * len(new) > self.limit:
-            self.clear()
-            new = list(set(words))
-        split = [self.parts(word) for word in new]
-        unknown = [part for part in {part for pair in split for part in pair} if part not in self]
+    def look_up(self, words: list[str]) -> Iterator:
+        """What each of the words is encoded as, in order."""
+        new = set(words).difference(self.known)
+        if len(self.known) + 3 * len(new) > self.limit // 2:
+            self.older, self.known = self.known, {}
+            new = set(words)
+        if new:
+            self.learn(new)
+        return map(self.known.__getitem__, words)
+
+    def learn(self, new: set[str]) -> None:
+        """Make sure that these words are known."""
+        known, older = self.known, self.older
+        met = [word for word in new if word in older]
+        known.update((word, older[word]) for word in met)
+        new = new.difference(met)
+        text = " ".join(new).lower()
+        special = tuple(string for string in self.special if string in text)  # hardly ever any
+        split = [self.parts(word, special) for word in new]
+        unknown = {part for pair in split for part in pair}.difference(known)
+        met = [part for part in unknown if part in older]
+        known.update((part, older[part]) for part in met)
+        unknown = list(unknown.difference(met))
         if unknown:
-            self.update(zip(unknown, self.encode(unknown), strict=True))
+            known.update(zip(unknown, self.encode(unknown), strict=True))
         for word, (stem, marks) in zip(new, split, strict=True):
-            self[word] = self[stem] + self[marks]
+            known[word] = known[stem] + known[marks] if marks else known[stem]
 
 
 _kept_words: dict[tuple[str, str], WordCache] = {}
