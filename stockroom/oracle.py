@@ -12,13 +12,12 @@ import datetime as dt
 import re
 from pathlib import Path
 
-from stockroom.plans.common import CATEGORY, NAME_TERM, SNAPSHOT_DAY, TOP_K, TOP_LIMIT
+from stockroom.plans.common import CATEGORY, NAME_TERM, TOP_K, TOP_LIMIT
 
 _PACKAGE = Path(__file__).resolve().parent
 _FOLDERS = ("operators", "streaming", "sources")
 
 DEFAULT_PARAMS = {
-    "as_of": SNAPSHOT_DAY,
     "limit": TOP_LIMIT,
     "k": TOP_K,
     "category": CATEGORY,
@@ -55,6 +54,6 @@ def oracle_sql(name: str, **params) -> str:
     return render(sql_files()[name].read_text(), **params)
 
 
-def default_oracle_sql() -> dict[str, str]:
-    """Every query's SQL at the jobs' default parameters."""
-    return {name: render(path.read_text()) for name, path in sql_files().items()}
+def default_oracle_sql(as_of: dt.date) -> dict[str, str]:
+    """Every query's SQL at the jobs' default parameters, with ``as_of`` as today."""
+    return {name: render(path.read_text(), as_of=as_of) for name, path in sql_files().items()}

@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stockroom.functions.rules import as_date
 from stockroom.sources.tables import read_table
 
-# Day the shipped inventory snapshot was extracted: stock on hand in
-# raw_materials is as of this day, so date-relative jobs default to it.
-# A run can name another day with ``as_of=`` or the session setting below.
-SNAPSHOT_DAY = dt.date(2026, 6, 30)
+# Session setting that names the day date-relative jobs treat as today, for
+# stock extracted on another day. ``as_of=`` overrides it.
 AS_OF_SETTING = "stockroom.asOf"
 
 # Defaults of the other job parameters.
@@ -24,9 +22,9 @@ NAME_TERM = "bolt"  # search term of material_name_search
 
 def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None) -> dt.date:
     """The day a job treats as today: the argument, else the session setting,
-    else the snapshot day. Either may be ``"today"``, the session's current date."""
-    day = as_of or spark.conf.get(AS_OF_SETTING, None) or SNAPSHOT_DAY
-    if day == "today":
+    else the session's current date."""
+    day = as_of or spark.conf.get(AS_OF_SETTING, None)
+    if day is None:
         return spark.sql("SELECT current_date()").first()[0]
     return as_date(day)
 

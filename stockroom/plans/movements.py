@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.operators import movements
+from stockroom.operators import movements, stock_counts
 from stockroom.plans.common import Inventory
 
 
@@ -26,3 +26,15 @@ def surplus_before_reorder(spark: SparkSession, location: str) -> DataFrame:
     """Surplus in other warehouses for materials that are low."""
     inv = Inventory(spark, location)
     return movements.surplus_before_reorder(inv.materials, inv.pos)
+
+
+def stockout_projection_backtest(spark: SparkSession, location: str) -> DataFrame:
+    """How well recent use and expected arrivals foretold which materials ran out."""
+    inv = Inventory(spark, location)
+    return stock_counts.stockout_projection_backtest(inv.table("stock_history"), inv.log, inv.pos)
+
+
+def stock_turnover_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Stock value and yearly turnover per category at every count date."""
+    inv = Inventory(spark, location)
+    return stock_counts.stock_turnover_trend(inv.table("stock_history"), inv.log, inv.materials)

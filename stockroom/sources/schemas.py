@@ -85,6 +85,16 @@ STOCK_HISTORY = T.StructType(
     ]
 )
 
+PRICE_HISTORY = T.StructType(
+    [
+        T.StructField("price_id", T.LongType()),
+        T.StructField("material_id", T.StringType()),
+        T.StructField("supplier_id", T.StringType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("unit_price", T.DoubleType()),
+    ]
+)
+
 # The four inventory tables, then the status feed and the stock movements.
 INVENTORY_TABLES = ("raw_materials", "suppliers", "purchase_orders", "consumption_log")
 
@@ -96,6 +106,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "po_status_updates": PO_STATUS_UPDATES,
     "goods_receipts": GOODS_RECEIPTS,
     "stock_history": STOCK_HISTORY,
+    "price_history": PRICE_HISTORY,
 }
 
 

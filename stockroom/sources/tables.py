@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
@@ -82,17 +83,20 @@ def create_namespace(spark: SparkSession, database: str, location: str | None =
 def replace_table(df: DataFrame, database: str, name: str) -> None:
     """Create or fully replace ``database.name`` with the rows of ``df``.
 
-    The table's files live in ``<namespace location>/<name>`` and are
-    overwritten in place, so a rerun replaces and never appends, also from a
-    new session whose catalog does not know the table yet. The replacement is
-    not atomic: readers running at the same moment may see a failure, and a
-    job killed mid-write leaves the table to be rewritten by the next run.
+    The rows are written to a new folder ``<namespace location>/<name>-<version>``
+    first. Only when that is complete does the catalog table point to it, so a run
+    that stops half-way leaves the old table as it was, and readers never meet a
+    half-written one. Earlier versions' folders stay, for readers that still use
+    them; remove them when none does.
     """
     spark = df.sparkSession
+    table = f"`{database}`.`{name}`"
     location = spark.catalog.getDatabase(database).locationUri.rstrip("/")
-    (
-        df.write.mode("overwrite")
-        .format("parquet")
-        .option("path", f"{location}/{name}")
-        .saveAsTable(f"`{database}`.`{name}`")
-    )
+    version = f"{location}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(version)
+    if spark.catalog.tableExists(table) and same_columns(spark.table(table).schema, df.schema):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=version, source="parquet", schema=df.schema)
+    spark.catalog.refreshTable(table)

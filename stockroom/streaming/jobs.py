@@ -17,11 +17,15 @@ again, and new files are added to the existing state.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.functions.rules import EXACT, date_lit, exact, to_double
 from stockroom.operators.status_feed import EVENT_ORDER
 from stockroom.session import new_work_dir
+from stockroom.sources.tables import read_table
 from stockroom.streaming.sinks import (
     AlertLog,
     BatchLog,
@@ -79,11 +83,58 @@ def daily_material_updates(log: DataFrame) -> DataFrame:
     """Running totals per (day, material). Days are rolled up when read, so
     the state holds small per-material counters rather than per-day sets."""
     return log.groupBy("log_date", "material_id").agg(
-        F.sum("qty_consumed").alias("total_qty"),
+        F.sum(exact("qty_consumed")).alias("total_qty"),
         F.count(F.lit(1)).alias("entry_count"),
     )
 
 
+def movement_updates(receipts: DataFrame, log: DataFrame, start: dt.date | str) -> DataFrame:
+    """Running quantities received per PO and used per material after ``start``, from two streams.
+
+    Both streams feed one aggregation, whose state has one entry per PO and one per
+    material. Which material an order is for is looked up only when the state is
+    read, so goods may arrive before their order is known.
+    """
+    received = receipts.where(F.col("receipt_date") > date_lit(start)).select(
+        F.col("po_id"), F.lit(None).cast("string").alias("material_id"), exact("qty").alias("qty")
+    )
+    used = log.where(F.col("log_date") > date_lit(start)).select(
+        F.lit(None).cast("string").alias("po_id"), "material_id", exact("qty_consumed").alias("qty")
+    )
+    return received.unionByName(used).groupBy("po_id", "material_id").agg(F.sum("qty").alias("qty"))
+
+
+def stock_levels(
+    materials: DataFrame, stock_history: DataFrame, pos: DataFrame, movements: DataFrame, start: dt.date | str
+) -> DataFrame:
+    """Stock on hand of every material: the count of ``start`` and the movements since.
+
+    ``movements`` is the state that ``movement_updates`` keeps. Without a count the
+    current quantity is unknown (NULL). A material is critical below half its
+    reorder level.
+    """
+    by_material = lambda df, name: df.groupBy("material_id").agg(F.sum("qty").alias(name))
+    opening = stock_history.where(F.col("stock_date") == date_lit(start)).withColumn("qty", exact("stock_qty"))
+    orders = pos.select("po_id", "material_id").distinct()
+    received = movements.where(F.col("po_id").isNotNull()).drop("material_id").join(orders, "po_id")
+    used = movements.where(F.col("po_id").isNull())
+    zero = F.lit(0).cast(EXACT)
+    current = F.col("opening") + F.coalesce("received", zero) - F.coalesce("used", zero)
+    return (
+        materials.join(by_material(opening, "opening"), "material_id", "left")
+        .join(by_material(received, "received"), "material_id", "left")
+        .join(by_material(used, "used"), "material_id", "left")
+        .select(
+            "material_id",
+            to_double(F.col("opening")).alias("opening_qty"),
+            to_double(F.coalesce("received", zero)).alias("received_qty"),
+            to_double(F.coalesce("used", zero)).alias("used_qty"),
+            to_double(current).alias("current_qty"),
+            (current * 2 < exact("reorder_level")).alias("is_critical"),
+        )
+    )
+
+
 def sliding_windows_from_daily(daily: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Totals per material over ``days``-day windows sliding by one day, from
     per-(day, material) totals.
@@ -98,7 +149,7 @@ def sliding_windows_from_daily(daily: DataFrame, days: int = WINDOW_DAYS) -> Dat
         daily.select("material_id", "total_qty", "entry_count", F.explode(starts).alias("window_start"))
         .groupBy("material_id", "window_start")
         .agg(
-            F.sum("total_qty").alias("total_qty"),
+            to_double(F.sum("total_qty")).alias("total_qty"),
             F.sum("entry_count").alias("entry_count"),
         )
         .select(
@@ -175,7 +226,7 @@ def consumption_stream_daily_totals(
         spark, daily_material_updates(log), ["log_date", "material_id"], "daily_totals", target
     ).current()
     return per_material.groupBy("log_date").agg(
-        F.sum("total_qty").alias("total_qty"),
+        to_double(F.sum("total_qty")).alias("total_qty"),
         F.sum("entry_count").alias("entry_count"),
         F.count(F.lit(1)).alias("material_count"),
     )
@@ -199,3 +250,25 @@ def consumption_sliding_window_totals(
         spark, daily_material_updates(log), ["log_date", "material_id"], "sliding_windows", target
     ).current()
     return sliding_windows_from_daily(daily)
+
+
+def live_stock_levels(
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    max_files_per_trigger: int | None = None,
+    start: dt.date | str = "2026-05-31",
+) -> DataFrame:
+    """Every material's stock on hand, kept current while receipts and use stream in.
+
+    Order of arrival, batch sizes and restarts make no difference to the result.
+    """
+    receipts, log = (
+        read_table_stream(spark, location, name, max_files_per_trigger)
+        for name in ("goods_receipts", "consumption_log")
+    )
+    movements = _run(
+        spark, movement_updates(receipts, log, start), ["po_id", "material_id"], "stock_movements", target
+    ).current()
+    table = lambda name: read_table(spark, location, name)
+    return stock_levels(table("raw_materials"), table("stock_history"), table("purchase_orders"), movements, start)

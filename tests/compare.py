@@ -9,7 +9,10 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ("raw_materials", "suppliers", "purchase_orders", "consumption_log", "po_status_updates", "goods_receipts", "stock_history")
+#: Day on which the stock table of the test data was extracted.
+EXTRACT_DAY = dt.date(2026, 6, 30)
+
+TABLES = ("raw_materials", "suppliers", "purchase_orders", "consumption_log", "po_status_updates", "goods_receipts", "stock_history", "price_history")
 
 
 def duckdb_result(sql: str, location: str) -> pd.DataFrame:

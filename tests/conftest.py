@@ -11,7 +11,9 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
+from stockroom.plans.common import AS_OF_SETTING
 from stockroom.session import build_session
+from tests.compare import EXTRACT_DAY
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +22,7 @@ def spark():
         "local[4]",
         app_name="stockroom-tests",
         shuffle_partitions=8,
-        extra_conf={"spark.driver.memory": "6g"},
+        extra_conf={"spark.driver.memory": "6g", AS_OF_SETTING: EXTRACT_DAY.isoformat()},
     )
     # Tests name their own checkpoint folder; a cluster names a shared one.
     if not session.sparkContext.getCheckpointDir():

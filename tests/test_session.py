@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from stockroom.plans.common import AS_OF_SETTING, SNAPSHOT_DAY, resolve_as_of
+from stockroom.plans.common import AS_OF_SETTING, resolve_as_of
+from stockroom.plans.procurement import pending_purchase_orders
 from stockroom.session import new_work_dir, scratch_root
 
 
@@ -18,12 +19,25 @@ def test_work_dirs_are_unique_and_under_the_scratch_root(spark):
     assert not os.path.exists(first.removeprefix("file:"))
 
 
-def test_as_of_prefers_argument_then_setting_then_snapshot_day(spark):
+def test_as_of_prefers_argument_then_setting_then_today(spark):
+    before = spark.conf.get(AS_OF_SETTING)
     assert resolve_as_of(spark, "2026-01-02") == dt.date(2026, 1, 2)
-    assert resolve_as_of(spark, None) == SNAPSHOT_DAY
     spark.conf.set(AS_OF_SETTING, "2025-12-31")
     try:
         assert resolve_as_of(spark, None) == dt.date(2025, 12, 31)
         assert resolve_as_of(spark, dt.date(2026, 3, 1)) == dt.date(2026, 3, 1)
-    finally:
         spark.conf.unset(AS_OF_SETTING)
+        assert resolve_as_of(spark, None) == spark.sql("SELECT current_date()").first()[0]
+    finally:
+        spark.conf.set(AS_OF_SETTING, before)
+
+
+def test_jobs_without_a_day_use_today(spark, small_dir):
+    before = spark.conf.get(AS_OF_SETTING)
+    today = spark.sql("SELECT current_date()").first()[0]
+    spark.conf.unset(AS_OF_SETTING)
+    try:
+        found = pending_purchase_orders(spark, small_dir).collect()
+    finally:
+        spark.conf.set(AS_OF_SETTING, before)
+    assert found == pending_purchase_orders(spark, small_dir, as_of=today).collect()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockroom.plans import procurement, stock, storage
 from stockroom.sources.schemas import CONSUMPTION_LOG
-from stockroom.sources.tables import SchemaMismatchError
+from stockroom.sources.tables import SchemaMismatchError, create_namespace, replace_table
 from stockroom.streaming.ingest import ConsumptionIngest, consumption_incremental_ingest
 from tests.compare import mismatches, rows_of
 
@@ -62,6 +62,22 @@ def test_load_rejects_one_wrong_file_among_several(spark, small_dir, work_dir):
     assert not spark.catalog.databaseExists("load_mixed")
 
 
+def test_stopped_replacement_leaves_the_old_table(spark, work_dir):
+    create_namespace(spark, "replaced", f"{work_dir}/replaced_db")
+    replace_table(spark.range(5), "replaced", "numbers")
+    # The write fails in the middle, as on a lost cluster.
+    broken = spark.range(1000).repartition(4).select(
+        F.when(F.col("id") == 999, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("long").alias("id")
+    )
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(broken, "replaced", "numbers")
+    assert sorted(r.id for r in spark.table("replaced.numbers").collect()) == [0, 1, 2, 3, 4]
+    replace_table(spark.range(2), "replaced", "numbers")
+    assert spark.table("replaced.numbers").count() == 2
+    replace_table(spark.range(3).withColumnRenamed("id", "other"), "replaced", "numbers")
+    assert spark.table("replaced.numbers").columns == ["other"]
+
+
 def test_jobs_read_tables_stored_in_the_catalog(spark, small_dir, work_dir):
     storage.load_inventory_tables(spark, small_dir, "stored", f"{work_dir}/stored_db")
     for job in (stock.low_stock_materials, procurement.pending_purchase_orders):

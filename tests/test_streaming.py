@@ -200,3 +200,44 @@ def test_status_history_with_one_hot_po(spark):
         for a, b in zip(events, events[1:] + [None]):
             expected[a[0]] = (b[5] if b else None, b is None)
     assert got == expected
+
+
+def test_stock_levels_survive_late_movements_and_a_restart(spark, small_dir, work_dir):
+    location, target = f"{work_dir}/tables", f"{work_dir}/levels"
+    os.makedirs(location)
+    for name in ("raw_materials", "stock_history", "purchase_orders"):
+        os.symlink(f"{small_dir}/{name}.parquet", f"{location}/{name}.parquet")
+    parts = {
+        name: _arrivals(spark, small_dir, name, f"{work_dir}/{name}", 3) for name in ("goods_receipts", "consumption_log")
+    }
+
+    def levels(files_at_once):
+        return jobs.live_stock_levels(spark, location, target, max_files_per_trigger=files_at_once)
+
+    # The last movements arrive first; then the job stops and goes on with the rest.
+    for name, own in parts.items():
+        _drop_into(own[2:], f"{location}/{name}.parquet")
+    levels(1).count()
+    for name, own in parts.items():
+        _drop_into(own[:2], f"{location}/{name}.parquet")
+    resumed = levels(1).collect()
+    assert sorted(resumed) == sorted(jobs.live_stock_levels(spark, small_dir).collect())
+    assert any(r.is_critical for r in resumed)
+
+
+def test_movements_add_up_exactly(spark):
+    # Made-up movements: 0.1 and 0.2 must give 0.3.
+    day = "2026-06-05"
+    rows = lambda values, schema: spark.createDataFrame(values, schema)
+    dated = lambda df, name: df.withColumn(name, F.to_date(name))
+    receipts = dated(rows([("P1", day, 0.1), ("P1", day, 0.2), ("P?", day, 5.0), ("P1", "2026-05-31", 9.0)],
+                          "po_id string, receipt_date string, qty double"), "receipt_date")
+    log = dated(rows([("A", day, 0.3), ("A", day, None), ("B", day, -1.0)],
+                     "material_id string, log_date string, qty_consumed double"), "log_date")
+    state = jobs.movement_updates(receipts, log, "2026-05-31")
+    materials = rows([("A", 1.0), ("B", None)], "material_id string, reorder_level double")
+    counts = dated(rows([("A", "2026-05-31", 0.2), ("A", "2026-05-31", 0.1)],
+                        "material_id string, stock_date string, stock_qty double"), "stock_date")
+    orders = rows([("P1", "A")], "po_id string, material_id string")
+    found = {r.material_id: tuple(r)[1:] for r in jobs.stock_levels(materials, counts, orders, state, "2026-05-31").collect()}
+    assert found == {"A": (0.3, 0.3, 0.3, 0.3, True), "B": (None, 0.0, -1.0, None, None)}
