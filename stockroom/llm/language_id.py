@@ -208,9 +208,12 @@ def learn_languages(
     of a word and a language among them. Rows without ``lang`` or text teach nothing.
     """
     known = docs.filter("lang is not null and text is not null")
-    by_hash = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = known.select("doc_id", "lang").withColumn("place", F.row_number().over(by_hash))
-    picked = picked.filter(F.col("place") <= sample_size).select("doc_id", "lang").distinct()
+    picked = known.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id", "lang"), F.lit(64)).alias("share"))
+    # First within 64 shares of each language, so that no task ranks all documents of a common one.
+    for keys in (["lang", "share"], ["lang"]):
+        place = F.row_number().over(W.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        picked = picked.withColumn("place", place).filter(F.col("place") <= sample_size).drop("place")
+    picked = picked.select("doc_id", "lang").distinct()
     texts = known.select("doc_id", "lang", F.col("text").cast("binary")).join(F.broadcast(picked), ["doc_id", "lang"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
