@@ -3,7 +3,8 @@
 A chat model can learn from each side of a conversation. For every participant
 the dialogue is written out with that participant's turns as the assistant's and
 all others' as those of named users; only the assistant's turns are to be
-learnt from, which the mask states as character spans.
+learnt from, which the mask states as character spans. Turns of ``system`` set the
+scene: they stay as they are in every rendering, and nobody learns to say them.
 
 A dialogue of up to ``segment_turns`` turns is one row. Longer ones continue in
 numbered segments, whose texts joined in order are the whole rendering, so that
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from stockroom.llm.tables import text_table
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
+SYSTEM = "system"
 
 
 def rotate_perspectives(turns: DataFrame, segment_turns: int = 64) -> DataFrame:
@@ -27,30 +29,35 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = 64) -> DataFrame:
     other columns are ignored. Turns are in the order of ``turn``, those that
     share a number in the order of speaker and text. Rows repeated in full are
     one turn. A turn without number comes first, a null or blank speaker is
-    called ``unknown``, and a null text is empty. Rows without ``conv_id`` are
+    called ``unknown``, and a null text is empty. Kinds of white space in a name make
+    no difference. It is written with ``_`` for a blank and ``__`` for a ``_``. A
+    conversation in which only ``system`` speaks has no rendering. Rows without ``conv_id`` are
     left out. Markers inside a text lose their bars, so that no turn can pose as
     another one.
 
     Returns ``text``, ``learn`` (spans of characters with start and end, the end
     mark of the assistant's turns included), ``n_turns`` and ``n_own``.
     """
-    name = F.trim(F.coalesce(F.col("role").cast("string"), F.lit("")))
+    name = F.trim(F.regexp_replace(F.coalesce(F.col("role").cast("string"), F.lit("")), r"\s+", " "))
     said = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = turns.filter(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
-        F.when(name == "", "unknown").otherwise(F.regexp_replace(name, r"[\s<|>]+", "_")).alias("speaker"),
+        F.when(name == "", "unknown").otherwise(name).alias("speaker"),
         F.regexp_replace(said, r"<\|(im_start|im_end)\|>", "<$1>").alias("text"),
     )
     segment = F.floor(F.col("turn") / segment_turns).alias("segment")
     spoken = rows.groupBy("conv_id", segment).agg(
         F.array_sort(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns")
     )
-    speakers = rows.select("conv_id", F.col("speaker").alias("assistant")).distinct()
+    speakers = rows.filter(F.col("speaker") != SYSTEM).select("conv_id", F.col("speaker").alias("assistant")).distinct()
 
     own = lambda t: t.speaker == F.col("assistant")
-    head = lambda t: F.when(own(t), f"{OPEN}assistant\n").otherwise(
-        F.concat(F.lit(f"{OPEN}user name="), t.speaker, F.lit("\n"))
+    written = lambda name: F.translate(F.replace(name, F.lit("_"), F.lit("__")), " <|>", "_‹¦›")
+    head = lambda t: (
+        F.when(own(t), f"{OPEN}assistant\n")
+        .when(t.speaker == SYSTEM, f"{OPEN}system\n")
+        .otherwise(F.concat(F.lit(f"{OPEN}user name="), written(t.speaker), F.lit("\n")))
     )
     pieces = F.transform(
         "turns",

@@ -69,3 +69,20 @@ def test_each_speaker_becomes_the_assistant(spark):
     assert (bob.n_turns, bob.n_own) == (3, 1)
     assert out[1, "bob", 1].learn == []
     assert rotate_perspectives(table.limit(0)).count() == 0
+
+
+def test_system_turns_and_similar_names(spark):
+    # A made-up dialogue.
+    rows = [(1, 0, "system", "Be kind."), (1, 1, "A B", "One"), (1, 2, "A_B", "Two"), (1, 3, "A\tB", "Three"), (2, 0, "system", "Alone")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    out = {r.assistant: r for r in rotate_perspectives(table).collect()}
+    assert set(out) == {"A B", "A_B"}
+    first = out["A B"]
+    assert first.text == (
+        "<|im_start|>system\nBe kind.<|im_end|>\n"
+        "<|im_start|>assistant\nOne<|im_end|>\n"
+        "<|im_start|>user name=A__B\nTwo<|im_end|>\n"
+        "<|im_start|>assistant\nThree<|im_end|>\n"
+    )
+    assert [first.text[s.start : s.end] for s in first.learn] == ["One<|im_end|>", "Three<|im_end|>"]
+    assert "<|im_start|>user name=A_B\nOne" in out["A_B"].text
