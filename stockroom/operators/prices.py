@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.rules import as_date, date_lit, exact, exact_sum, money, to_double, value_of
+from stockroom.operators.planning import projected_stockout_date
+from stockroom.operators.stock import material_availability
 
 
 def with_price(rows: DataFrame, price_history: DataFrame) -> DataFrame:
@@ -137,3 +139,60 @@ def purchase_price_index(
         .groupBy("category_key", F.col("day").alias("month"))
         .agg(F.count(F.lit(1)).alias("material_count"), F.when(then != 0, 100 * now / then).alias("price_index"))
     )
+
+
+def reorder_sourcing(
+    materials: DataFrame,
+    suppliers: DataFrame,
+    pos: DataFrame,
+    log: DataFrame,
+    price_history: DataFrame,
+    as_of: dt.date | str,
+) -> DataFrame:
+    """For each material to reorder, the supplier to buy from.
+
+    Materials at or below their reorder level, open orders included, are filled up
+    to capacity. Of the active suppliers with a price on ``as_of``, the cheapest that
+    delivers before the projected stock-out is chosen; if none does, the fastest.
+    Materials without any offer are kept, with no supplier.
+    """
+    order_qty = exact("max_stock") - exact("total_available_qty")
+    low = (
+        material_availability(materials, pos)
+        .where((F.col("total_available_qty") <= F.col("reorder_level")) & (order_qty > 0))
+        .select("material_id", order_qty.alias("order_qty"))
+    )
+    able = suppliers.where("is_active and avg_lead_days is not null").select("supplier_id", "avg_lead_days")
+    asked = (
+        price_history.select("material_id", "supplier_id")
+        .distinct()
+        .join(low, "material_id", "left_semi")
+        .join(able, "supplier_id")
+        .withColumn("day", date_lit(as_of))
+    )
+    arrival = F.date_add("day", F.col("avg_lead_days").cast("int"))
+    in_time = F.col("stockout_date").isNull() | (arrival <= F.col("stockout_date"))
+    offer = F.struct(
+        (~in_time).alias("late"),
+        F.when(~in_time, arrival).alias("first_if_late"),
+        F.col("price").alias("unit_price"),
+        arrival.alias("arrival_date"),
+        "supplier_id",
+    )
+    chosen = (
+        with_price(asked, price_history)
+        .where(F.col("price").isNotNull())
+        .join(projected_stockout_date(materials, pos, log, as_of), "material_id", "left")
+        .groupBy("material_id")
+        .agg(F.count(F.lit(1)).alias("offers"), F.min(offer).alias("best"))
+    )
+    return low.join(chosen, "material_id", "left").select(
+        "material_id",
+        to_double(F.col("order_qty")).alias("order_qty"),
+        F.coalesce("offers", F.lit(0)).alias("offer_count"),
+        "best.supplier_id",
+        "best.unit_price",
+        "best.arrival_date",
+        (~F.col("best.late")).alias("in_time"),
+        money(value_of("order_qty", "best.unit_price")).alias("order_value_inr"),
+    )

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators import prices
-from stockroom.plans.common import Inventory
+from stockroom.plans.common import Inventory, resolve_as_of
 
 
 def po_price_check(spark: SparkSession, location: str) -> DataFrame:
@@ -28,3 +28,11 @@ def purchase_price_index(
     """Monthly price index per category over the basket used in the year before ``base``."""
     inv = Inventory(spark, location)
     return prices.purchase_price_index(inv.materials, inv.log, inv.table("price_history"), base, last)
+
+
+def reorder_sourcing(spark: SparkSession, location: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """The supplier to buy from for each material to reorder."""
+    inv = Inventory(spark, location)
+    return prices.reorder_sourcing(
+        inv.materials, inv.suppliers, inv.pos, inv.log, inv.table("price_history"), resolve_as_of(spark, as_of)
+    )
