@@ -1,23 +1,8 @@
 -- Delayed POs with days overdue and outstanding quantity.
-WITH open_qty AS (
-    SELECT material_id,
-           sum(CAST(qty_ordered AS DECIMAL(18,4)) - coalesce(CAST(qty_received AS DECIMAL(18,4)), 0)) AS open_exact
-    FROM purchase_orders
-    WHERE status IN ('Pending', 'In Transit', 'Delayed')
-    GROUP BY material_id
-),
-avail AS (
-    SELECT m.material_id, m.name, m.category, m.unit, m.current_stock, m.reorder_level, m.max_stock,
-           m.unit_cost, m.supplier_id, m.warehouse,
-           CAST(coalesce(o.open_exact, 0) AS DOUBLE) AS open_po_qty,
-           CAST(CAST(m.current_stock AS DECIMAL(18,4)) + coalesce(o.open_exact, 0) AS DOUBLE) AS total_available_qty
-    FROM raw_materials m LEFT JOIN open_qty o ON m.material_id = o.material_id
-)
-, delayed AS (
+WITH delayed AS (
     SELECT p.po_id, m.name AS material_name, s.name AS supplier_name, p.expected_date,
            date_diff('day', p.expected_date, :as_of) AS days_overdue,
-           CAST(CAST(p.qty_ordered AS DECIMAL(18,4)) - coalesce(CAST(p.qty_received AS DECIMAL(18,4)), 0) AS DOUBLE) AS outstanding_qty,
-           m.unit_cost
+           CAST(CAST(p.qty_ordered AS DECIMAL(18,4)) - coalesce(CAST(p.qty_received AS DECIMAL(18,4)), 0) AS DOUBLE) AS outstanding_qty
     FROM purchase_orders p
     JOIN raw_materials m ON p.material_id = m.material_id
     JOIN suppliers s ON p.supplier_id = s.supplier_id
