@@ -32,12 +32,15 @@ from stockroom.llm.tables import stored, text_table
 from stockroom.llm.words import one_by_one
 
 #: Between sentences: behind an end mark with white space after it, and behind a line.
-BREAK = re.compile(r"(?<=[.!?])(?=\s)|(?<=\n)")
+BREAK = re.compile(r"[.!?](?=\s)|\n")
 
 #: Where a sentence of more than ``LONG`` words is cut, so that it can repeat by itself.
-CLAUSE = re.compile(r"(?<=[,;:])(?=\s)")
+CLAUSE = re.compile(r"[,;:](?=\s)")
 LONG = 24
 
+#: Whether a byte, as the last one of a word, ends a sentence or a clause.
+ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
+ENDS_CLAUSE = np.isin(np.arange(256), list(b",;:"))
 
 #: Multiplier of the hashes of word sequences, and its inverse among 64-bit numbers.
 FACTOR = 0xD1B54A32D192ED03
@@ -54,15 +57,21 @@ def powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(np.append(np.uint64(1), np.full(size - 1, base, np.uint64)))
 
 
+def split_behind(mark: re.Pattern, text: str) -> list[str]:
+    """Parts of ``text`` that end with a match of ``mark``, and what is left."""
+    ends = [m.end() for m in mark.finditer(text)]
+    return [text[a:b] for a, b in zip([0, *ends], [*ends, len(text)], strict=True) if a < b]
+
+
 def split_sentences(text: str) -> tuple[list[str], np.ndarray]:
     """Sentences of ``text``, which joined give it again, and their numbers of words.
 
     Each clause of a long sentence counts as a sentence.
     """
     parts, sizes = [], []
-    for part in filter(None, BREAK.split(text)):
+    for part in split_behind(BREAK, text):
         size = len(part.split())
-        clauses = CLAUSE.split(part) if size > LONG else [part]
+        clauses = split_behind(CLAUSE, part) if size > LONG else [part]
         parts += clauses
         sizes += [size] if len(clauses) == 1 else [len(c.split()) for c in clauses]
     return parts, np.array(sizes, dtype=np.int64)
@@ -72,7 +81,8 @@ class Words:
     """Hashes of word sequences of a text; case and white space make no difference."""
 
     def __init__(self, text: str):
-        data = np.frombuffer(" ".join(text.lower().split()).encode(), dtype=np.uint8)
+        lines = [line for line in map(str.split, text.lower().split("\n")) if line]
+        data = np.frombuffer(" ".join(map(" ".join, lines)).encode(), dtype=np.uint8)
         room = 1 << len(data).bit_length()
         blanks = np.flatnonzero(data == 32)
         self.size = len(blanks) + (len(data) > 0)
@@ -82,6 +92,18 @@ class Words:
         #: Where each word begins, and one behind the blank that would follow the last.
         self.places = np.concatenate([[0], blanks + 1, [len(data) + 1]])
         self.back = powers(INVERSE, room)[self.places[:-1]]
+        self.last_bytes = data[self.places[1 : self.size + 1] - 2]
+        self.line_ends = np.cumsum([len(line) for line in lines], dtype=np.int64)
+
+    def sentence_sizes(self) -> np.ndarray:
+        """Numbers of words of the sentences that ``split_sentences`` gives, but for blank ones."""
+        stops = ENDS_SENTENCE[self.last_bytes]
+        stops[self.line_ends - 1] = True
+        sizes = np.diff(np.flatnonzero(stops) + 1, prepend=0)
+        if len(sizes) and sizes.max() > LONG:
+            stops |= ENDS_CLAUSE[self.last_bytes] & np.repeat(sizes > LONG, sizes)
+            sizes = np.diff(np.flatnonzero(stops) + 1, prepend=0)
+        return sizes
 
     def hashed(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash of the words from each start up to its end."""
@@ -108,8 +130,7 @@ class Words:
 
 
 def sentence_runs(sizes: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and end of each run of ``run`` sentences; blank parts are no sentences."""
-    sizes = sizes[sizes > 0]
+    """First word and end of each run of ``run`` sentences."""
     ends = np.cumsum(sizes)
     return (ends - sizes)[: max(0, len(sizes) - run + 1)], ends[run - 1 :]
 
@@ -119,15 +140,25 @@ def stretches(covered: np.ndarray) -> list[list[int]]:
     return np.flatnonzero(np.diff(np.concatenate([[0], covered, [0]]))).reshape(-1, 2).tolist()
 
 
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are among the ``known`` ones, which ascend."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def covered_words(words: Words, sizes: np.ndarray, elsewhere: np.ndarray, run: int, min_words: int) -> np.ndarray:
     """Which words stand in a run or window that is ``elsewhere``, or in a run that is earlier in the text."""
+    elsewhere = np.sort(elsewhere)
     runs, windows = sentence_runs(sizes, run), words.windows(min_words)
     hashes = words.hashed(*runs)
     again = np.ones(len(hashes), dtype=bool)
     again[np.unique(hashes, return_index=True)[1]] = False
-    again |= np.isin(hashes, elsewhere)
+    again |= among(hashes, elsewhere)
+    if not len(elsewhere) and not again.any():
+        return np.zeros(words.size, dtype=bool)
     change = np.zeros(words.size + 1, dtype=np.int64)
-    found = np.isin(words.hashed(*windows), elsewhere) if len(elsewhere) else np.zeros(len(windows[0]), dtype=bool)
+    found = among(words.hashed(*windows), elsewhere)
     for (starts, ends), these in ((runs, again), (windows, found)):
         np.add.at(change, starts[these], 1)
         np.add.at(change, ends[these], -1)
@@ -144,14 +175,14 @@ def cut_words(part: str, gone: list[bool]) -> str:
     return "".join(out) + part[at:]
 
 
-def without_covered(text: str, elsewhere: list[int], run: int, min_words: int) -> tuple[str, int]:
+def without_covered(text: str, elsewhere: np.ndarray, run: int, min_words: int) -> tuple[str, int]:
     """``text`` without covered passages, and the number of sentences that lost words.
 
     A passage that reaches only a few words into a sentence ends before it.
     """
-    parts, sizes = split_sentences(text)
     words = Words(text)
-    covered = covered_words(words, sizes, np.array(elsewhere, dtype=np.int64).view(np.uint64), run, min_words)
+    sizes = words.sentence_sizes()
+    covered = covered_words(words, sizes, elsewhere.view(np.uint64), run, min_words)
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     gone = np.zeros(words.size, dtype=bool)
     for start, end in stretches(covered):
@@ -163,6 +194,8 @@ def without_covered(text: str, elsewhere: list[int], run: int, min_words: int) -
             gone[start:end] = True
     if not gone.any():
         return text, 0
+    parts, sizes = split_sentences(text)
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
     lost = np.diff(np.concatenate([[0], np.cumsum(gone)])[bounds])
     whole = lost == sizes  # blank parts go with what stands around them
     for start, end in stretches(whole):
@@ -237,9 +270,8 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, min_words: int = 25) ->
         words = Words(text)
         starts, ends = words.windows(min_words)
         likely = anchors.value.has(words.anchors(min_words))
-        first, last = sentence_runs(split_sentences(text)[1], run)
-        short = last - first < min_words  # longer runs repeat where all of their windows do
-        found = [words.hashed(first[short], last[short]), words.hashed(starts[likely], ends[likely])]
+        runs = sentence_runs(words.sentence_sizes(), run)
+        found = [words.hashed(*runs), words.hashed(starts[likely], ends[likely])]
         return np.unique(np.concatenate(found)).view(np.int64)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,8 +293,9 @@ def remove_repeated_spans(docs: DataFrame, run: int = 2, min_words: int = 25) ->
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
-            for text, runs in zip(one_by_one(batch.column(1)), one_by_one(batch.column(2)), strict=True):
-                left, n = without_covered(text, runs or [], run, min_words) if text else (text, 0)
+            for text, runs in zip(one_by_one(batch.column(1)), batch.column(2), strict=True):
+                elsewhere = runs.values.to_numpy() if runs.is_valid else np.zeros(0, dtype=np.int64)
+                left, n = without_covered(text, elsewhere, run, min_words) if text else (text, 0)
                 texts.append(left)
                 removed.append(n)
             yield pa.record_batch(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from stockroom.llm.repeated_spans import documents_without_repeats, remove_repeated_spans
+from hypothesis import given
+from hypothesis import strategies as st
+
+from stockroom.llm.repeated_spans import Words, documents_without_repeats, remove_repeated_spans, split_sentences
 
 PASSAGE = "The first line of it has words. It goes on with a few more! And does it end here?"
 
@@ -14,6 +17,14 @@ def cleaned(spark, rows, **options):
     return out.collect()
 
 
+@given(st.lists(st.sampled_from(["a", "İ", ".", "!", ",", ";", " ", "\n", "\r", "\u2003", "b c d e f g h "]), max_size=60))
+def test_sentences_are_counted_as_they_are_split(parts):
+    text = "".join(parts)
+    split, sizes = split_sentences(text)
+    assert "".join(split) == text
+    assert Words(text).sentence_sizes().tolist() == [n for n in sizes.tolist() if n]
+
+
 def test_passage_stays_in_the_first_document(spark):
     rows = cleaned(
         spark,
