@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,53 +19,57 @@ def tokens_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text) + [None]
 
 
-def direct_model(texts):
-    """Function giving p(w | h), and the word counts."""
-    words, pairs = Counter(), Counter()
+def direct_model(texts, order):
+    """Function giving p(w | h) for a tuple h of up to ``order`` - 1 words, and the word counts."""
+    grams = [Counter() for _ in range(order + 1)]
     for tokens in map(tokens_of, texts):
-        words.update(tokens)
-        pairs.update(zip([""] + tokens, tokens, strict=False))
+        padded = [""] * (order - 1) + tokens
+        for i in range(order - 1, len(padded)):
+            for n in range(1, order + 1):
+                grams[n][tuple(padded[i - n + 1 : i + 1])] += 1
 
     def level(counts):
         times = Counter(counts.values())
         return Level(sum(counts.values()), len(counts), [times[r] for r in range(7)])
 
-    import numpy as np
-
-    w, p = level(words), level(pairs)
-    less = lambda own, n: float(own.discounted(np.array([n]))[0])
-    lower = lambda x: less(w, words[x]) / w.total if words[x] else w.left_over()
+    levels = [level(counts) for counts in grams]
+    less = lambda gram: float(levels[len(gram)].discounted(np.array([grams[len(gram)][gram]]))[0])
 
+    @cache
     def probability(h, x):
-        context = words[None] if h == "" else words[h]
-        given = lambda y: less(p, pairs[h, y]) / context
-        if pairs[h, x]:
-            return given(x)
-        if not context:
-            return lower(x)
-        after = [b for a, b in pairs if a == h]
-        return lower(x) * (1 - sum(map(given, after))) / (1 - sum(map(lower, after)))
+        if not h:
+            return less((x,)) / levels[1].total if grams[1][(x,)] else levels[1].left_over()
+        after = [g[-1] for g in grams[len(h) + 1] if g[:-1] == h]
+        context = sum(grams[len(h) + 1][(*h, y)] for y in after)
+        if x in after:
+            return less((*h, x)) / context
+        if not after:
+            return probability(h[1:], x)
+        left = 1 - sum(less((*h, y)) / context for y in after)
+        return probability(h[1:], x) * left / (1 - sum(probability(h[1:], y) for y in after))
 
-    return probability, words
+    return probability, Counter({x: n for (x,), n in grams[1].items()})
 
 
 TRAIN = ["a b c a b", "A b\td", "the cat the dog the cow", "", None, "a b c a b", "b é a"] + ["of the"] * 9
 OTHER = ["a c x y", "the cat sat", "", "é é", None]
 
 
-@pytest.mark.parametrize("size", [4, 1_000_000])
-def test_equals_direct_computation(spark, size):
+@pytest.mark.parametrize(("order", "size"), [(1, 4), (2, 4), (2, 1_000_000), (3, 4), (3, 1_000_000), (4, 9)])
+def test_equals_direct_computation(spark, order, size):
     rows = [(i, t, 1, "x") for i, t in enumerate(TRAIN + OTHER)] + [(None, "a", 1, "x")]
     table = spark.createDataFrame(rows, "doc_id long, text string, score int, chunk string")
-    out = katz_scores(table, F.col("doc_id") < len(TRAIN), size, size).collect()
+    out = katz_scores(table, F.col("doc_id") < len(TRAIN), order, size, size).collect()
     assert len(out) == len(rows) - 1
-    probability, words = direct_model(TRAIN)
-    for h in ("", "a", "the", "x"):
+    probability, words = direct_model(TRAIN, order)
+    for h in [("", "", ""), ("", "", "a"), ("x", "of", "the"), ("c", "a", "b"), ("x", "x", "x")]:
+        h = h[4 - order :]
         known = sum(probability(h, x) for x in words)
         assert known + probability(h, "never seen") == pytest.approx(1)
     for r in out:
         tokens = tokens_of((TRAIN + OTHER)[r.doc_id])
-        steps = zip([""] + tokens, tokens, strict=False)
+        padded = [""] * (order - 1) + tokens
+        steps = ((tuple(padded[i : i + order - 1]), x) for i, x in enumerate(tokens))
         assert r.score == pytest.approx(sum(math.log10(probability(h, x)) for h, x in steps))
         base = [(words[x] + 1) / (words.total() + len(words) + 1) for x in tokens]
         assert r.base_score == pytest.approx(sum(map(math.log10, base)))
