@@ -367,11 +367,12 @@ def finish_scores(partial: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def katz_scores(
-    docs: DataFrame, train, order: int = 3, chunk_tokens: int = 2_000_000, part_tokens: int = 1_000_000
+    docs: DataFrame, train, order: int = 2, chunk_tokens: int = 2_000_000, part_tokens: int = 1_000_000
 ) -> DataFrame:
     """Log10 probability of every text under a model of those where ``train`` holds.
 
-    A word's probability depends on up to ``order`` - 1 words before it.
+    A word's probability depends on up to ``order`` - 1 words before it. Each word
+    of ``order`` adds several times the size of the texts to the shuffled data.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Words are
     what stands between white space, A-Z as a-z; each text ends with one more
