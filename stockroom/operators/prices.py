@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions.rules import as_date, date_lit, exact, exact_sum, money, to_double, value_of
+from stockroom.functions.rules import EXACT, as_date, date_lit, exact, exact_sum, money, to_double, value_of
 from stockroom.operators.planning import projected_stockout_date
 from stockroom.operators.stock import material_availability
 
@@ -196,3 +196,63 @@ def reorder_sourcing(
         (~F.col("best.late")).alias("in_time"),
         money(value_of("order_qty", "best.unit_price")).alias("order_value_inr"),
     )
+
+
+def fifo_stock_valuation(
+    materials: DataFrame, pos: DataFrame, receipts: DataFrame, price_history: DataFrame
+) -> DataFrame:
+    """Stock on hand at what its latest deliveries cost, as the oldest goods are used first.
+
+    One row per material in stock. A delivery is valued at its supplier's price on
+    the day it was ordered; where there is none, and for stock that no delivery
+    explains, the material's unit cost counts. Goods sent back are ignored.
+
+    Deliveries are summed per day first. Only those of days that still matter are
+    put in order one by one, so a material's long past costs one row per day.
+    """
+    stocked = materials.where(F.col("current_stock") > 0)
+    deliveries = (
+        receipts.where(F.col("qty") > 0)
+        .join(pos.select("po_id", "material_id", "supplier_id", F.col("order_date").alias("day")), "po_id")
+        .join(stocked.select("material_id", exact("current_stock").alias("stock")), "material_id")
+        .withColumn("qty", exact("qty"))
+    )
+    nothing = F.lit(0).cast(EXACT)
+    earlier_rows = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    later_days = earlier_rows(Window.partitionBy("material_id").orderBy(F.desc("receipt_date")))
+    later_that_day = earlier_rows(Window.partitionBy("material_id", "receipt_date").orderBy(F.desc("receipt_id")))
+    days = (
+        deliveries.groupBy("material_id", "receipt_date", "stock")
+        .agg(F.sum("qty").alias("qty"))
+        .withColumn("later", F.coalesce(F.sum("qty").over(later_days), nothing))
+        .where(F.col("later") < F.col("stock"))
+        .select("material_id", "receipt_date", "later")
+    )
+    open_stock = F.col("stock") - F.col("later") - F.coalesce(F.sum("qty").over(later_that_day), nothing)
+    lots = (
+        deliveries.join(days, ["material_id", "receipt_date"])
+        .withColumn("left", F.least(F.col("qty"), open_stock))
+        .where(F.col("left") > 0)
+        .groupBy("material_id", "supplier_id", "day")
+        .agg(F.sum("left").alias("qty"), F.min("receipt_date").alias("oldest"))
+    )
+    covered = (
+        with_price(lots, price_history)
+        .groupBy("material_id")
+        .agg(
+            F.sum("qty").alias("covered"),
+            F.sum(F.when(F.col("price").isNotNull(), F.col("qty"))).alias("priced"),
+            F.sum(value_of("qty", "price")).alias("value"),
+            F.min("oldest").alias("oldest_receipt_date"),
+        )
+    )
+    stock = exact("current_stock")
+    at_unit_cost = stock - F.coalesce("priced", nothing)
+    rest = F.when(at_unit_cost == 0, nothing).otherwise(value_of(at_unit_cost, "unit_cost"))
+    return stocked.join(covered, "material_id", "left").select(
+        "material_id",
+        to_double(stock - F.coalesce("covered", nothing)).alias("uncovered_qty"),
+        "oldest_receipt_date",
+        money(F.coalesce("value", nothing) + rest).alias("fifo_value_inr"),
+        money(value_of("current_stock", "unit_cost")).alias("unit_cost_value_inr"),
+    )

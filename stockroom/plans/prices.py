@@ -36,3 +36,11 @@ def reorder_sourcing(spark: SparkSession, location: str, as_of: dt.date | str |
     return prices.reorder_sourcing(
         inv.materials, inv.suppliers, inv.pos, inv.log, inv.table("price_history"), resolve_as_of(spark, as_of)
     )
+
+
+def fifo_stock_valuation(spark: SparkSession, location: str) -> DataFrame:
+    """Stock on hand at what its latest deliveries cost."""
+    inv = Inventory(spark, location)
+    return prices.fifo_stock_valuation(
+        inv.materials, inv.pos, inv.table("goods_receipts"), inv.table("price_history")
+    )

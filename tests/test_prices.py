@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from stockroom.operators.prices import consumption_cost_at_day_price, po_price_check
+from stockroom.operators.prices import consumption_cost_at_day_price, fifo_stock_valuation, po_price_check
 from stockroom.sources.schemas import SCHEMAS
 
 
@@ -67,3 +67,38 @@ def test_use_at_many_prices(spark):
         "K": (day(1), 3.0, 0.0, None, None),
         "B": (dt.date(2024, 2, 1), 58.0, 58.0, 2.0 * sum(range(31, 60)), 58.0),
     }
+
+
+def test_stock_at_the_cost_of_its_latest_deliveries(spark):
+    """Made-up materials: M's stock spans four deliveries, N's outlasts its only one."""
+    material = lambda id_, stock, cost: (id_, "x", "c", "kg", stock, 1.0, 1.0, cost, "S1", "w")
+    materials = [material("M", 10.0, 3.0), material("N", 5.0, None), material("K", 2.0, 1.005), material("E", 0.0, 1.0)]
+    materials += [material("F", 0.3, None)]
+    order = lambda po, of, supplier, on: (po, of, supplier, on, None, None, 1.0, None, "Delivered")
+    orders = [order("a", "M", "S1", day(1)), order("b", "M", "S1", day(6)), order("c", "M", "S9", day(6))]
+    orders += [order("n", "N", "S1", day(2)), order("f", "F", "S1", day(2))]
+    receipts = [
+        (1, "a", day(3), 50.0),
+        (2, "a", day(4), 3.0),
+        (3, "b", day(8), 4.0),
+        (4, "c", day(8), 2.0),
+        (5, "b", day(9), 3.0),
+        (6, "b", day(10), -3.0),
+        (7, "n", day(9), 4.0),
+        (8, "unknown", day(9), 4.0),
+        (9, "f", day(8), 0.1),
+        (10, "f", day(9), 0.2),
+    ]
+    offers = PRICES + [(8, "F", "S1", day(1), 10.0)]
+    found = fifo_stock_valuation(
+        table(spark, "raw_materials", materials),
+        table(spark, "purchase_orders", orders),
+        table(spark, "goods_receipts", receipts),
+        table(spark, "price_history", offers),
+    )
+    assert {r.material_id: tuple(r)[1:] for r in found.collect()} == {
+        "M": (0.0, day(4), 7 * 8.0 + 2 * 3.0 + 1 * 10.0, 30.0),
+        "N": (1.0, day(9), None, None),
+        "K": (2.0, None, 2.01, 2.01),
+        "F": (0.0, day(8), 3.0, None),
+    }
