@@ -6,10 +6,12 @@ ordered, so a busy material or order costs at most one row per day.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions.rules import EXACT, days_between, exact, to_double
+from stockroom.functions.rules import EXACT, days_between, exact, is_open, to_double
 from stockroom.operators.stock import material_availability
 
 
@@ -60,14 +62,10 @@ def po_fulfilment(pos: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def stock_reconciliation(
-    stock_history: DataFrame, receipts: DataFrame, pos: DataFrame, log: DataFrame
-) -> DataFrame:
-    """Per material and count date, the change since its previous count that
-    receipts and usage do not explain.
+def _counts_and_moves(stock_history: DataFrame, receipts: DataFrame, pos: DataFrame, log: DataFrame) -> DataFrame:
+    """Stock ``counted``, ``received`` and ``used`` per material and day, on separate rows.
 
-    A movement belongs to the period that ends with the first count on its day
-    or later. A date with only NULL quantities is no count.
+    A date with only NULL quantities is no count.
     """
     counted = (
         stock_history.where(F.col("stock_qty").isNotNull())
@@ -85,6 +83,18 @@ def stock_reconciliation(
         F.sum(exact("qty_consumed")).alias("used")
     )
     moves = received.unionByName(used, allowMissingColumns=True).where(F.col("material_id").isNotNull())
+    return counted.unionByName(moves, allowMissingColumns=True)
+
+
+def stock_reconciliation(
+    stock_history: DataFrame, receipts: DataFrame, pos: DataFrame, log: DataFrame
+) -> DataFrame:
+    """Per material and count date, the change since its previous count that
+    receipts and usage do not explain.
+
+    A movement belongs to the period that ends with the first count on its day
+    or later. A date with only NULL quantities is no count.
+    """
     onwards = (
         Window.partitionBy("material_id")
         .orderBy("day")
@@ -92,7 +102,7 @@ def stock_reconciliation(
     )
     next_count = F.min(F.when(F.col("counted").isNotNull(), F.col("day"))).over(onwards)
     periods = (
-        counted.unionByName(moves, allowMissingColumns=True)
+        _counts_and_moves(stock_history, receipts, pos, log)
         .withColumn("period_end", next_count)
         .where(F.col("period_end").isNotNull())
         .groupBy("material_id", "period_end")
@@ -121,6 +131,65 @@ def stock_reconciliation(
     )
 
 
+def stockout_causes(stock_history: DataFrame, receipts: DataFrame, pos: DataFrame, log: DataFrame) -> DataFrame:
+    """Every period without stock, and whether an order was late, on its way or never placed.
+
+    Stock on a day is the latest count with the movements since. It is followed
+    from a material's first count to the last date of all counts. Orders are not
+    joined to periods: each adds one on the day it becomes outstanding (or late)
+    and takes it away after its delivery, so a running sum tells how many there are.
+    """
+    last_date = stock_history.agg(F.max("stock_date")).scalar()
+    by_day = Window.partitionBy("material_id").orderBy("day")
+    since_count = Window.partitionBy("material_id", "count_day").orderBy("day")
+    was_out = F.lag("out").over(by_day)
+    periods = (
+        _counts_and_moves(stock_history, receipts, pos, log)
+        .groupBy("material_id", "day")
+        .agg(F.sum("counted").alias("counted"), (_or_zero(F.sum("received")) - _or_zero(F.sum("used"))).alias("moved"))
+        .where(F.col("day") <= last_date)
+        .withColumn("count_day", F.last(F.when(F.col("counted").isNotNull(), F.col("day")), True).over(by_day))
+        .where(F.col("count_day").isNotNull())
+        .withColumn("out", F.sum(F.coalesce("counted", "moved")).over(since_count) <= 0)
+        .withColumn("turned", was_out.isNull() | (was_out != F.col("out")))
+        .where("turned")
+        .withColumn("out_to", F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last_date))
+        .where("out")
+        .select("material_id", "day", "out_to")
+    )
+
+    until = F.coalesce("actual_delivery", F.when(is_open(), F.lit(dt.date(9999, 12, 30))))
+    late_from = F.when(F.col("expected_date").isNotNull(), F.greatest("order_date", "expected_date"))
+    step = lambda day, waiting, late: F.struct(
+        F.date_add(day, 1).alias("day"), F.lit(waiting).alias("waiting"), F.lit(late).alias("late")
+    )
+    ordered = F.when(F.col("order_date") < until, F.array(step("order_date", 1, 0), step(until, -1, 0)))
+    overdue = F.when(late_from < until, F.array(step(late_from, 0, 1), step(until, 0, -1)))
+    steps = (
+        pos.select("material_id", F.explode(F.array_compact(F.array(ordered, overdue))).alias("steps"))
+        .select("material_id", F.inline("steps"))
+        .groupBy("material_id", "day")
+        .agg(F.sum("waiting").alias("waiting"), F.sum("late").alias("late"))
+    )
+    so_far = by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        periods.unionByName(steps, allowMissingColumns=True)
+        .withColumn("waiting", F.sum("waiting").over(so_far))
+        .withColumn("late", F.sum("late").over(so_far))
+        .where(F.col("out_to").isNotNull())
+        .select(
+            "material_id",
+            F.col("day").alias("out_from"),
+            "out_to",
+            (days_between("out_to", "day") + 1).alias("days_out"),
+            F.when(F.col("late") > 0, "late")
+            .when(F.col("waiting") > 0, "on the way")
+            .otherwise("not ordered")
+            .alias("cause"),
+        )
+    )
+
+
 def surplus_before_reorder(materials: DataFrame, pos: DataFrame) -> DataFrame:
     """For each material low in availability, surplus of the same item elsewhere.
 

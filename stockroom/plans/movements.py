@@ -38,3 +38,9 @@ def stock_turnover_trend(spark: SparkSession, location: str) -> DataFrame:
     """Stock value and yearly turnover per category at every count date."""
     inv = Inventory(spark, location)
     return stock_counts.stock_turnover_trend(inv.table("stock_history"), inv.log, inv.materials)
+
+
+def stockout_causes(spark: SparkSession, location: str) -> DataFrame:
+    """Every period without stock, with its cause."""
+    inv = Inventory(spark, location)
+    return movements.stockout_causes(inv.table("stock_history"), inv.table("goods_receipts"), inv.pos, inv.log)

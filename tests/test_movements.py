@@ -82,3 +82,29 @@ def test_answers_are_the_queries_rows_in_order(spark, small_dir, work_dir):
         as_json = lambda r: json.loads(json.dumps(r.asDict(), default=str))
         assert [json.loads(r.record) for r in own] == [as_json(r) for r in expected]
         assert [r.subject for r in own] == [None if r[0] is None else str(r[0]) for r in expected]
+
+
+def test_periods_without_stock_and_their_causes(spark):
+    """Made-up material that runs out four times; the last period lasts until the final count date."""
+    order = lambda po, on, due, came, status: (po, "M", "S", on, due, came, 1.0, None, status)
+    orders = [
+        order("first", day(3, 4), day(3, 8), day(3, 6), "Delivered"),
+        order("late", day(3, 7), day(3, 9), day(3, 12), "Delivered"),
+        order("overdue", day(3, 10), day(3, 15), day(3, 17), "Delivered"),
+        order("cancelled", day(3, 13), day(3, 14), None, "Cancelled"),
+        order("same day", day(3, 20), day(3, 20), None, "Pending"),
+    ]
+    counts = [(day(3, 1), 0.1), (day(3, 1), 0.2), (day(3, 15), 5.0), (day(3, 15), None), (day(3, 25), None)]
+    use = [(3, 0.3), (4, 0.5), (8, 2.0), (10, 2.2), (15, 9.0), (16, 5.0), (18, -1.0), (20, 1.0), (27, 1.0)]
+    found = movements.stockout_causes(
+        table(spark, "stock_history", [("M", on, qty) for on, qty in counts]),
+        table(spark, "goods_receipts", [(1, "first", day(3, 6), 2.5), (2, "late", day(3, 12), 9.0)]),
+        table(spark, "purchase_orders", orders),
+        table(spark, "consumption_log", [(day(3, n), "M", "d", qty) for n, qty in use]),
+    )
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [
+        (day(3, 3), day(3, 5), 3, "not ordered"),
+        (day(3, 8), day(3, 11), 4, "on the way"),
+        (day(3, 16), day(3, 17), 2, "late"),
+        (day(3, 20), day(3, 25), 6, "not ordered"),
+    ]
