@@ -27,6 +27,10 @@ from stockroom.llm.tables import text_table
 
 BLOCK = "part int, ids binary, matrix binary"
 
+#: Groups of candidate blocks at most. Every query is copied to each group, so that
+#: a hundredth of the rows as queries makes no more data than the candidates are.
+MOST_GROUPS = 100
+
 
 def search_block(
     query: np.ndarray, own_id: int, ids: np.ndarray, columns: np.ndarray, rest: np.ndarray, k: int, step: int
@@ -65,7 +69,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, step: int = 16, blo
     below 2**53. Fewer than k candidates give fewer rows, none give none.
     """
     spark = vectors.sparkSession
-    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = min(MOST_GROUPS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     values = F.col("embedding").cast("array<double>")
     odd = F.exists(values, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = vectors.filter(F.col("vec_id").isNotNull() & values.isNotNull() & ~odd)
@@ -121,7 +125,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, step: int = 16, blo
         F.col("ids").alias("q_ids"),
         F.col("matrix").alias("q_matrix"),
     )
-    met = asked.join(pairs(rows).mapInArrow(blocks, BLOCK), "part").drop("part")
+    # Spark takes the copied queries for as small as one copy and would broadcast them.
+    met = asked.hint("merge").join(pairs(rows).mapInArrow(blocks, BLOCK), "part").drop("part")
     found = met.mapInArrow(search, "query_id long, vec_id long, score long")
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

@@ -33,6 +33,13 @@ def test_few_and_no_vectors(spark):
     assert top_k(few.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_copied_queries_are_not_broadcast(spark):
+    rows = spark.range(200).select(F.col("id").alias("vec_id"), F.array(F.col("id") % 7, F.col("id") % 5).alias("embedding"))
+    found = top_k(rows, F.col("vec_id") % 10 == 0, k=3)
+    assert len(found.collect()) == 60
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_embeddings_job(spark, small_dir):
     rows = nearest_embeddings(spark, small_dir).collect()
     table = spark.read.parquet(f"{small_dir}/embeddings.parquet").collect()
