@@ -95,11 +95,8 @@ def stock_reconciliation(
     A movement belongs to the period that ends with the first count on its day
     or later. A date with only NULL quantities is no count.
     """
-    onwards = (
-        Window.partitionBy("material_id")
-        .orderBy("day")
-        .rangeBetween(Window.currentRow, Window.unboundedFollowing)
-    )
+    # Backwards in time, so that a running minimum tells the next count.
+    onwards = Window.partitionBy("material_id").orderBy(F.desc("day"))
     next_count = F.min(F.when(F.col("counted").isNotNull(), F.col("day"))).over(onwards)
     periods = (
         _counts_and_moves(stock_history, receipts, pos, log)
