@@ -2,15 +2,17 @@
 
 Each job has two parts:
 
-* a function from a streaming DataFrame to an update-mode aggregation, which
-  works on any stream source (a folder of arriving files, a message bus);
+* a function from a DataFrame to an aggregation, which works on any stream
+  source (a folder of arriving files, a message bus);
 * a runner that reads the table under ``location`` as a stream, processes
   everything available, writes the per-batch updates to a restart-safe
   ``BatchLog`` and returns the current result table.
 
-No watermark is set: the jobs promise that no row is dropped for lateness,
-so per-key state is kept for the life of the query (in RocksDB when the
-session uses the recommended settings). Rerunning a runner with the same
+Sums are taken per micro-batch and added up when read (``TotalsLog``), so these
+streams keep no state. The status jobs need the events seen so far: no watermark
+is set, as they promise that no row is dropped for lateness, so per-key state is
+kept for the life of the query (in RocksDB when the session uses the recommended
+settings). Rerunning a runner with the same
 ``target`` resumes from its checkpoint: files already processed are not read
 again, and new files are added to the existing state.
 """
@@ -18,8 +20,9 @@ again, and new files are added to the existing state.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.rules import EXACT, date_lit, exact, to_double
@@ -29,6 +32,7 @@ from stockroom.sources.tables import read_table
 from stockroom.streaming.sinks import (
     AlertLog,
     BatchLog,
+    TotalsLog,
     read_table_stream,
     run_until_caught_up,
     start_update_stream,
@@ -80,20 +84,19 @@ def delayed_alert_updates(feed: DataFrame) -> DataFrame:
 
 
 def daily_material_updates(log: DataFrame) -> DataFrame:
-    """Running totals per (day, material). Days are rolled up when read, so
-    the state holds small per-material counters rather than per-day sets."""
+    """Totals per (day, material). Days are rolled up when read, so small
+    per-material counters are kept rather than per-day sets."""
     return log.groupBy("log_date", "material_id").agg(
         F.sum(exact("qty_consumed")).alias("total_qty"),
         F.count(F.lit(1)).alias("entry_count"),
     )
 
 
-def movement_updates(receipts: DataFrame, log: DataFrame, start: dt.date | str) -> DataFrame:
-    """Running quantities received per PO and used per material after ``start``, from two streams.
+def movement_rows(receipts: DataFrame, log: DataFrame, start: dt.date | str) -> DataFrame:
+    """Goods received (by PO) and used (by material) after ``start``, from two streams.
 
-    Both streams feed one aggregation, whose state has one entry per PO and one per
-    material. Which material an order is for is looked up only when the state is
-    read, so goods may arrive before their order is known.
+    Which material an order is for is looked up only when the totals are read, so
+    goods may arrive before their order is known.
     """
     received = receipts.where(F.col("receipt_date") > date_lit(start)).select(
         F.col("po_id"), F.lit(None).cast("string").alias("material_id"), exact("qty").alias("qty")
@@ -101,7 +104,17 @@ def movement_updates(receipts: DataFrame, log: DataFrame, start: dt.date | str)
     used = log.where(F.col("log_date") > date_lit(start)).select(
         F.lit(None).cast("string").alias("po_id"), "material_id", exact("qty_consumed").alias("qty")
     )
-    return received.unionByName(used).groupBy("po_id", "material_id").agg(F.sum("qty").alias("qty"))
+    return received.unionByName(used)
+
+
+def movement_totals(rows: DataFrame) -> DataFrame:
+    """Quantities received per PO and used per material, from ``movement_rows``."""
+    return rows.groupBy("po_id", "material_id").agg(F.sum("qty").alias("qty"))
+
+
+def movement_updates(receipts: DataFrame, log: DataFrame, start: dt.date | str) -> DataFrame:
+    """Quantities received per PO and used per material after ``start``."""
+    return movement_totals(movement_rows(receipts, log, start))
 
 
 def stock_levels(
@@ -109,7 +122,7 @@ def stock_levels(
 ) -> DataFrame:
     """Stock on hand of every material: the count of ``start`` and the movements since.
 
-    ``movements`` is the state that ``movement_updates`` keeps. Without a count the
+    ``movements`` are the totals of ``movement_updates``. Without a count the
     current quantity is unknown (NULL). A material is critical below half its
     reorder level.
     """
@@ -139,31 +152,37 @@ def sliding_windows_from_daily(daily: DataFrame, days: int = WINDOW_DAYS) -> Dat
     """Totals per material over ``days``-day windows sliding by one day, from
     per-(day, material) totals.
 
-    A day belongs to the windows starting on each of the ``days`` days ending
-    on it; windows are computed on dates, independent of the session time
-    zone. Working from daily totals keeps the input ``days`` times smaller
-    than exploding every log row.
+    Each day makes the windows of which it is the first day with entries: those
+    that end on it or up to ``days`` - 1 days later and start after the day with
+    entries before it. So every window is made once, and only the daily totals
+    are sorted. Windows are computed on dates, independent of the session time zone.
     """
-    starts = F.sequence(F.date_sub(F.col("log_date"), days - 1), F.col("log_date"))
-    return (
-        daily.select("material_id", "total_qty", "entry_count", F.explode(starts).alias("window_start"))
-        .groupBy("material_id", "window_start")
-        .agg(
-            to_double(F.sum("total_qty")).alias("total_qty"),
-            F.sum("entry_count").alias("entry_count"),
+    by_day = Window.partitionBy("material_id").orderBy(F.unix_date("log_date"))
+
+    def window(later: int):
+        span = by_day.rangeBetween(0, later)
+        return F.struct(
+            F.date_add("log_date", later - days + 1).alias("window_start"),
+            F.date_add("log_date", later + 1).alias("window_end"),
+            to_double(F.sum("total_qty").over(span)).alias("total_qty"),
+            F.sum("entry_count").over(span).alias("entry_count"),
         )
+
+    return (
+        daily.where(F.col("log_date").isNotNull())
         .select(
             "material_id",
-            "window_start",
-            F.date_add("window_start", days).alias("window_end"),
-            "total_qty",
-            "entry_count",
+            F.lag("log_date").over(by_day).alias("day_before"),
+            F.array(*[window(later) for later in range(days)]).alias("windows"),
         )
+        .select("material_id", "day_before", F.inline("windows"))
+        .where(F.col("day_before").isNull() | (F.col("window_start") > F.col("day_before")))
+        .drop("day_before")
     )
 
 
 def sliding_window_updates(log: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """Sliding-window totals computed directly from log rows (batch or stream)."""
+    """Sliding-window totals computed directly from log rows."""
     return sliding_windows_from_daily(daily_material_updates(log), days)
 
 
@@ -181,6 +200,20 @@ def _run(
     return log
 
 
+def _run_totals(
+    spark: SparkSession,
+    rows: DataFrame,
+    totals: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    name: str,
+    target: str | None,
+) -> TotalsLog:
+    target = (target or new_work_dir(spark, name)).rstrip("/")
+    log = TotalsLog(spark, f"{target}/totals", totals, rows, keys)
+    run_until_caught_up(start_update_stream(rows, log, f"{target}/totals_checkpoint"))
+    return log
+
+
 def po_current_state_stream(
     spark: SparkSession,
     location: str,
@@ -240,15 +273,14 @@ def consumption_sliding_window_totals(
 ) -> DataFrame:
     """Consumption per material over 7-day windows sliding by one day.
 
-    The stream keeps running totals per (day, material), the same state as
-    the daily-totals job, so late rows update their day; the windows are
-    derived from those totals when read. State stays one entry per day and
-    material instead of seven per log row.
+    The stream keeps totals per (day, material), as the daily-totals job does,
+    so late rows update their day; the windows are derived from those totals
+    when read.
     """
     log = read_table_stream(spark, location, "consumption_log", max_files_per_trigger)
-    daily = _run(
-        spark, daily_material_updates(log), ["log_date", "material_id"], "sliding_windows", target
-    ).current()
+    daily = _run_totals(
+        spark, log, daily_material_updates, ["log_date", "material_id"], "sliding_windows", target
+    ).current(together="material_id")
     return sliding_windows_from_daily(daily)
 
 

@@ -10,6 +10,8 @@ earlier attempt of the same batch left.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,7 +112,8 @@ class BatchLog:
         latest = found.agg(F.max("upto")).first()[0]
         return -1 if latest is None else latest
 
-    def _state(self, upto: int | None = None) -> DataFrame:
+    def _rows(self, upto: int | None = None) -> DataFrame:
+        """The latest snapshot and the batches after it, with their ``batch_id``."""
         base_id = self._latest_snapshot(before=upto)
         base = (
             self._snapshot_table()
@@ -120,18 +123,19 @@ class BatchLog:
         later = self.changes().where(F.col("batch_id") > base_id)
         if upto is not None:
             later = later.where(F.col("batch_id") <= upto)
+        return base.unionByName(later)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = base.unionByName(later).groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
-        )
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest"))
         return latest.select(*self.keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
 
     def compact(self, upto: int) -> None:
         """Fold batches up to ``upto`` into the snapshot ``upto``."""
-        self._state(upto).write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
+        self._merged(self._rows(upto)).write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
 
     def current(self) -> DataFrame:
-        return self._state()
+        return self._merged(self._rows())
 
 
 class AlertLog(BatchLog):
@@ -161,6 +165,41 @@ class AlertLog(BatchLog):
         )
 
 
+class TotalsLog(BatchLog):
+    """A batch log for sums: each batch adds the totals of its own rows.
+
+    ``totals`` turns the rows of a batch into sums per key; the current value of a
+    key is the sum over all batches. So the stream itself keeps no state, and a
+    batch costs as much as its own rows however many keys there are. As a batch
+    always replaces its own folder, a replayed one is not counted twice.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        totals: Callable[[DataFrame], DataFrame],
+        rows: DataFrame,
+        keys: list[str],
+        compact_every: int = 50,
+    ):
+        super().__init__(spark, path, totals(rows).schema, keys, compact_every)
+        self.totals = totals
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        super().write_batch(self.totals(batch), batch_id)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        values = [f for f in self.schema.fields if f.name not in self.keys]
+        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in values]
+        return rows.groupBy(*self.keys).agg(*sums)
+
+    def current(self, together: str | None = None) -> DataFrame:
+        """The totals; with ``together``, rows equal in this key lie in one partition."""
+        rows = self._rows()
+        return self._merged(rows.repartition(together) if together else rows)
+
+
 def _with_column(schema: T.StructType, name: str) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(name, T.LongType())])
 
@@ -172,11 +211,12 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
 
 
 def start_update_stream(
-    aggregated: DataFrame, log: BatchLog, checkpoint: str, available_now: bool = True
+    updates: DataFrame, log: BatchLog, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start an update-mode streaming aggregation that writes into ``log``."""
+    """Start a stream that writes into ``log``: an update-mode aggregation, or plain
+    rows for a ``TotalsLog``."""
     writer = (
-        aggregated.writeStream.outputMode("update")
+        updates.writeStream.outputMode("update")
         .foreachBatch(log.write_batch)
         .option("checkpointLocation", checkpoint)
     )

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from stockroom.operators.status_feed import po_current_state
 from stockroom.sources.schemas import CONSUMPTION_LOG, PO_STATUS_UPDATES
 from stockroom.streaming import jobs
-from stockroom.streaming.sinks import BatchLog, read_folder_stream, run_until_caught_up, start_update_stream
+from stockroom.streaming.sinks import (
+    BatchLog,
+    TotalsLog,
+    read_folder_stream,
+    run_until_caught_up,
+    start_update_stream,
+)
 from tests.compare import mismatches, rows_of
 
 
@@ -133,6 +139,42 @@ def test_stream_jobs_match_batch_results(spark, small_dir):
     _same(alerts, expected_alerts)
 
 
+@pytest.mark.parametrize("job", ["consumption_sliding_window_totals"])
+def test_totals_add_up_over_restarts_without_state(spark, work_dir, job):
+    # Made-up rows: the second file repeats a row of the first and adds to its day.
+    import datetime as dt
+
+    day = dt.date(2026, 1, 5)
+    source, target = f"{work_dir}/feed", f"{work_dir}/totals"
+    for rows in ([(day, "A", "x", 0.1), (day, "B", "x", None)], [(day, "A", "x", 0.1), (day, "A", None, 0.1)]):
+        batch = spark.createDataFrame(rows, CONSUMPTION_LOG).coalesce(1)
+        batch.write.mode("append").parquet(f"{source}/consumption_log.parquet")
+        for _ in range(2):  # the second run finds nothing new
+            current = getattr(jobs, job)(spark, source, target)
+    if job == "consumption_stream_daily_totals":
+        assert [tuple(r) for r in current.collect()] == [(day, 0.3, 4, 2)]
+    else:
+        starts = [day - dt.timedelta(days=n) for n in range(7)]
+        expected = {("A", s, s + dt.timedelta(days=7), 0.3, 3) for s in starts}
+        expected |= {("B", s, s + dt.timedelta(days=7), None, 1) for s in starts}
+        found = [tuple(r) for r in current.collect()]
+        assert len(found) == len(expected) and set(found) == expected
+    assert not [p for p in Path(target).rglob("state") if any(p.iterdir())]
+
+
+@pytest.mark.parametrize("compact_every", [1, 50])
+def test_replayed_totals_are_not_counted_twice(spark, work_dir, compact_every):
+    import datetime as dt
+
+    rows = spark.createDataFrame([(dt.date(2026, 1, 5), "A", "x", 0.1)], CONSUMPTION_LOG)
+    log = TotalsLog(
+        spark, f"{work_dir}/totals", jobs.daily_material_updates, rows, ["log_date", "material_id"], compact_every
+    )
+    for batch_id in (0, 1, 2, 2):
+        log.write_batch(rows, batch_id)
+    assert [(float(r.total_qty), r.entry_count) for r in log.current().collect()] == [(0.3, 3)]
+
+
 def test_sliding_windows_brute_force(spark):
     # Made-up rows: two materials, a gap, a NULL quantity and a repeated row.
     import datetime as dt
