@@ -189,9 +189,15 @@ def rolling_30day_consumption(log: DataFrame) -> DataFrame:
 
 
 def duplicate_consumption_postings(log: DataFrame) -> DataFrame:
-    """Sets of identical log rows (NULL equal to NULL) with two or more copies."""
+    """Sets of identical log rows (NULL equal to NULL) with two or more copies.
+
+    Nearly every row is a set of its own, so counting before the shuffle would only
+    fill a task's memory with all the rows it reads. Rows are dealt out first.
+    """
+    row = ["log_date", "material_id", "department", "qty_consumed"]
     return (
-        log.groupBy("log_date", "material_id", "department", "qty_consumed")
+        log.repartition(*row)
+        .groupBy(*row)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
