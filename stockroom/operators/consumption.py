@@ -283,9 +283,12 @@ REJECT_REASONS = ("null_quantity", "unknown_material", "future_date")
 def validate_consumption(log: DataFrame, materials: DataFrame, as_of: dt.date | str) -> DataFrame:
     """The log with a ``reason`` column: the first failed rule, NULL for good rows.
 
-    Zero and negative quantities, NULL departments and old dates are good.
+    Zero and negative quantities, NULL departments and old dates are good. The log
+    is dealt out by material for the join, so a task that sorts its rows afterwards,
+    as ``write_validated`` does, has a shuffle partition to sort and not a whole
+    stretch of a well compressed file.
     """
-    known = materials.select("material_id", F.lit(True).alias("_known"))
+    known = materials.select("material_id", F.lit(True).alias("_known")).hint("shuffle_hash")
     reason = (
         F.when(F.col("qty_consumed").isNull(), REJECT_REASONS[0])
         .when(F.col("_known").isNull(), REJECT_REASONS[1])
