@@ -255,8 +255,8 @@ def consumption_stream_daily_totals(
     arrival order or on restarts.
     """
     log = read_table_stream(spark, location, "consumption_log", max_files_per_trigger)
-    per_material = _run(
-        spark, daily_material_updates(log), ["log_date", "material_id"], "daily_totals", target
+    per_material = _run_totals(
+        spark, log, daily_material_updates, ["log_date", "material_id"], "daily_totals", target
     ).current()
     return per_material.groupBy("log_date").agg(
         to_double(F.sum("total_qty")).alias("total_qty"),
@@ -299,8 +299,8 @@ def live_stock_levels(
         read_table_stream(spark, location, name, max_files_per_trigger)
         for name in ("goods_receipts", "consumption_log")
     )
-    movements = _run(
-        spark, movement_updates(receipts, log, start), ["po_id", "material_id"], "stock_movements", target
-    ).current()
+    rows = movement_rows(receipts, log, start)
+    keys = ["po_id", "material_id"]
+    movements = _run_totals(spark, rows, movement_totals, keys, "stock_movements", target).current()
     table = lambda name: read_table(spark, location, name)
     return stock_levels(table("raw_materials"), table("stock_history"), table("purchase_orders"), movements, start)

@@ -139,7 +139,7 @@ def test_stream_jobs_match_batch_results(spark, small_dir):
     _same(alerts, expected_alerts)
 
 
-@pytest.mark.parametrize("job", ["consumption_sliding_window_totals"])
+@pytest.mark.parametrize("job", ["consumption_sliding_window_totals", "consumption_stream_daily_totals"])
 def test_totals_add_up_over_restarts_without_state(spark, work_dir, job):
     # Made-up rows: the second file repeats a row of the first and adds to its day.
     import datetime as dt
